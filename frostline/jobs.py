@@ -242,6 +242,10 @@ def upsert_latest_records(spark, archive_dir):
     return latest_table.read_latest(spark, table)
 
 
+def station_record_coverage(spark, archive_dir):
+    return audits.station_record_coverage(_lines(spark, archive_dir))
+
+
 def duplicate_records(spark, archive_dir):
     return audits.duplicate_records(_lines(spark, archive_dir))
 

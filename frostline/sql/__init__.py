@@ -13,6 +13,9 @@ from __future__ import annotations
 from importlib import resources
 
 SHARED = "records"
+# Jobs whose statement gives the exact value while the job returns an estimate or a
+# floating-point fit; they are compared within a tolerance, not listed as exact.
+APPROXIMATE = frozenset({"approx_stations_per_year", "approx_median_monthly_snowfall", "warming_trend_by_scope"})
 
 
 def _read(name: str) -> str:
@@ -24,10 +27,11 @@ def statement(name: str) -> str:
     return _read(SHARED).rstrip().rstrip(",") + "\n" + _read(name)
 
 
-def statements() -> dict[str, str]:
+def statements(exact_only: bool = True) -> dict[str, str]:
+    """Statements by job name; by default only those that state a job's exact result."""
     names = sorted(
         p.name[: -len(".sql")]
         for p in resources.files(__package__).iterdir()
         if p.name.endswith(".sql") and p.name != f"{SHARED}.sql"
     )
-    return {n: statement(n) for n in names}
+    return {n: statement(n) for n in names if not (exact_only and n in APPROXIMATE)}
