@@ -368,3 +368,59 @@ def resume_report_requests(spark, archive_dir):
     store = session.new_work_folder(spark, "report-store")
     batch = request_batch.run_requests(spark, archive_dir, store, resumable=True)
     return batch.rows
+
+
+# Streaming jobs: each runs over the lines available now and returns the table it keeps.
+
+
+def _stream_folders(spark, name):
+    root = session.new_work_folder(spark, name)
+    return f"{root}/table", f"{root}/checkpoint", root
+
+
+def streaming_load_records(spark, archive_dir):
+    from frostline.streaming import jobs as streams
+
+    table, checkpoint, _ = _stream_folders(spark, "stream-records")
+    streams.start_load_records(archive.stream_dly_lines(spark, archive_dir), table, checkpoint).awaitTermination()
+    return ingest.read_records(spark, table)
+
+
+def streaming_latest_records(spark, archive_dir):
+    from frostline.streaming import jobs as streams
+
+    table, checkpoint, root = _stream_folders(spark, "stream-latest")
+    streams.start_latest_records(
+        archive.stream_dly_lines(spark, archive_dir), table, checkpoint, f"{root}/quarantine"
+    ).awaitTermination()
+    return latest_table.read_latest(spark, table)
+
+
+def streaming_snow_report_co(spark, archive_dir):
+    from frostline.streaming import jobs as streams
+
+    table, checkpoint, root = _stream_folders(spark, "stream-snow-co")
+    lines = archive.stream_dly_lines(spark, archive_dir)
+    stations = _stations(spark, archive_dir)
+    quarantine = streams.start_quarantine(
+        reports.report_input(lines, stations, "snow", "co"), f"{root}/quarantine", f"{root}/quarantine-checkpoint"
+    )
+    streams.start_snow_report(lines, stations, table, checkpoint).awaitTermination()
+    quarantine.awaitTermination()
+    return streams.read_snow_report(spark, table)
+
+
+def streaming_ingest_counts_by_day(spark, archive_dir):
+    from frostline.streaming import jobs as streams
+
+    table, checkpoint, _ = _stream_folders(spark, "stream-counts")
+    streams.start_ingest_counts(archive.stream_dly_lines(spark, archive_dir), table, checkpoint).awaitTermination()
+    return streams.read_ingest_counts(spark, table)
+
+
+def streaming_monthly_snowfall_watermarked(spark, archive_dir):
+    from frostline.streaming import jobs as streams
+
+    table, checkpoint, _ = _stream_folders(spark, "stream-windowed")
+    streams.start_windowed_snowfall(archive.stream_dly_lines(spark, archive_dir), table, checkpoint).awaitTermination()
+    return spark.read.parquet(table)
