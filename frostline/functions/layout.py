@@ -78,6 +78,43 @@ def element_sql(line: str = "line") -> str:
     return f"substring({line}, {ELEMENT_POS}, {ELEMENT_LEN})"
 
 
+SLOTS = "slots"
+
+
+def slots_sql(line: str = "line") -> str:
+    """The 31 eight-character day slots of a line as an array, cut in one regex pass.
+
+    Reading a field from its slot (offsets 1 to 8) is much cheaper than slicing
+    it from the whole line, where each ``substring`` walks the line from its start.
+    """
+    span = SLOT_WIDTH * DAYS
+    return f"regexp_extract_all(substring({line}, {SLOT_POS}, {span}), '(?s)(.{{{SLOT_WIDTH}}})', 1)"
+
+
+def slot_sql(i: int, slots: str = SLOTS) -> str:
+    return f"get({slots}, {i})"
+
+
+def slot_value_sql(i: int, slots: str = SLOTS) -> str:
+    return f"try_cast(trim(substring({slot_sql(i, slots)}, 1, {VALUE_LEN})) AS INT)"
+
+
+def slot_flag_sql(i: int, offset: int, slots: str = SLOTS) -> str:
+    return f"substring({slot_sql(i, slots)}, {offset + 1}, 1)"
+
+
+def slot_mflag_sql(i: int, slots: str = SLOTS) -> str:
+    return slot_flag_sql(i, MFLAG_OFFSET, slots)
+
+
+def slot_qflag_sql(i: int, slots: str = SLOTS) -> str:
+    return slot_flag_sql(i, QFLAG_OFFSET, slots)
+
+
+def slot_sflag_sql(i: int, slots: str = SLOTS) -> str:
+    return slot_flag_sql(i, SFLAG_OFFSET, slots)
+
+
 def value_text_sql(i: int, line: str = "line") -> str:
     return f"substring({line}, {slot_start(i)}, {VALUE_LEN})"
 
@@ -188,20 +225,21 @@ def is_well_formed(line: str = "line") -> Column:
     return F.expr(well_formed_sql(line))
 
 
-def value_array(line: str = "line") -> Column:
-    return F.expr("array(" + ", ".join(value_sql(i, line) for i in range(DAYS)) + ")")
+def value_array(slots: str = SLOTS) -> Column:
+    """31 day values from a ``slots`` column (see :func:`slots_sql`)."""
+    return F.expr("array(" + ", ".join(slot_value_sql(i, slots) for i in range(DAYS)) + ")")
 
 
-def mflag_array(line: str = "line") -> Column:
-    return F.expr("array(" + ", ".join(mflag_sql(i, line) for i in range(DAYS)) + ")")
+def mflag_array(slots: str = SLOTS) -> Column:
+    return F.expr("array(" + ", ".join(slot_mflag_sql(i, slots) for i in range(DAYS)) + ")")
 
 
-def qflag_array(line: str = "line") -> Column:
-    return F.expr("array(" + ", ".join(qflag_sql(i, line) for i in range(DAYS)) + ")")
+def qflag_array(slots: str = SLOTS) -> Column:
+    return F.expr("array(" + ", ".join(slot_qflag_sql(i, slots) for i in range(DAYS)) + ")")
 
 
-def sflag_array(line: str = "line") -> Column:
-    return F.expr("array(" + ", ".join(sflag_sql(i, line) for i in range(DAYS)) + ")")
+def sflag_array(slots: str = SLOTS) -> Column:
+    return F.expr("array(" + ", ".join(slot_sflag_sql(i, slots) for i in range(DAYS)) + ")")
 
 
 def catalog_station_id(line: str = "line") -> Column:
@@ -220,16 +258,16 @@ def state(line: str = "line") -> Column:
     return F.expr(state_sql(line))
 
 
-def slot_columns(values: bool = True, mflags: bool = False, qflags: bool = True, sflags: bool = False, line: str = "line") -> list[str]:
-    """``selectExpr`` items decoding each slot once: ``v0..v30``, ``m0..``, ``q0..``, ``s0..``."""
+def slot_columns(values: bool = True, mflags: bool = False, qflags: bool = True, sflags: bool = False, slots: str = SLOTS) -> list[str]:
+    """``selectExpr`` items decoding each slot once from a ``slots`` column: ``v0..v30``, ``m0..``, ``q0..``, ``s0..``."""
     items = []
     for i in range(DAYS):
         if values:
-            items.append(f"{value_sql(i, line)} AS v{i}")
+            items.append(f"{slot_value_sql(i, slots)} AS v{i}")
         if mflags:
-            items.append(f"{mflag_sql(i, line)} AS m{i}")
+            items.append(f"{slot_mflag_sql(i, slots)} AS m{i}")
         if qflags:
-            items.append(f"{qflag_sql(i, line)} AS q{i}")
+            items.append(f"{slot_qflag_sql(i, slots)} AS q{i}")
         if sflags:
-            items.append(f"{sflag_sql(i, line)} AS s{i}")
+            items.append(f"{slot_sflag_sql(i, slots)} AS s{i}")
     return items

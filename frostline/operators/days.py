@@ -18,10 +18,18 @@ HEADER_ITEMS = (
 )
 
 
+HEADER_NAMES = ("station_id", "year", "month", "element")
+
+
+def _cut(lines: DataFrame, *keep: str) -> DataFrame:
+    """Well-formed lines as header columns plus their 31 slots."""
+    return well_formed_lines(lines).selectExpr(*keep, *HEADER_ITEMS, f"{layout.slots_sql()} AS {layout.SLOTS}")
+
+
 def _day_struct_sql(i: int) -> str:
     return (
-        f"named_struct('day', {i + 1}, 'value', {layout.value_sql(i)}, 'mflag', {layout.mflag_sql(i)}, "
-        f"'qflag', {layout.qflag_sql(i)}, 'sflag', {layout.sflag_sql(i)})"
+        f"named_struct('day', {i + 1}, 'value', {layout.slot_value_sql(i)}, 'mflag', {layout.slot_mflag_sql(i)}, "
+        f"'qflag', {layout.slot_qflag_sql(i)}, 'sflag', {layout.slot_sflag_sql(i)})"
     )
 
 
@@ -33,7 +41,7 @@ def day_table(lines: DataFrame, *keep: str) -> DataFrame:
 
     Days past the month's end are kept; there is no calendar check.
     """
-    return well_formed_lines(lines).selectExpr(*keep, *HEADER_ITEMS, _ALL_DAYS_SQL)
+    return _cut(lines, *keep).selectExpr(*keep, *HEADER_NAMES, _ALL_DAYS_SQL)
 
 
 def quality_passed_days(lines: DataFrame) -> DataFrame:
@@ -75,28 +83,19 @@ def day_lookup(lines: DataFrame, days: Iterable[int], *keep: str) -> DataFrame:
                 f"named_struct('day', {int(day)}, 'value', {layout.MISSING}, 'mflag', {none}, "
                 f"'qflag', {none}, 'sflag', {none})"
             )
-    return well_formed_lines(lines).selectExpr(*keep, "inline(array(" + ", ".join(picks) + "))")
+    return _cut(lines, *keep).selectExpr(*keep, "inline(array(" + ", ".join(picks) + "))")
 
 
 def _render_sql() -> str:
-    parts = [
-        layout.station_sql(),
-        "' '",
-        f"CAST({layout.year_sql()} AS STRING)",
-        "'/'",
-        layout.month_sql(),
-        "' '",
-        layout.element_sql(),
-        "': '",
-    ]
+    parts = ["station_id", "' '", "CAST(year AS STRING)", "'/'", "month", "' '", "element", "': '"]
     for i in range(layout.DAYS):
         parts += [
-            f"CAST({layout.value_sql(i)} AS STRING)",
+            f"CAST({layout.slot_value_sql(i)} AS STRING)",
             "'-'",
-            layout.mflag_sql(i),
+            layout.slot_mflag_sql(i),
             "'-'",
-            layout.qflag_sql(i),
-            layout.sflag_sql(i),
+            layout.slot_qflag_sql(i),
+            layout.slot_sflag_sql(i),
         ]
     return "concat(" + ", ".join(parts) + ")"
 
@@ -106,4 +105,4 @@ _RENDER_SQL = _render_sql()
 
 def render_records(lines: DataFrame, *keep: str) -> DataFrame:
     """Each record as ``<id> <year>/<month> <element>: `` followed by 31 ``<value>-<m>-<q><s>`` groups."""
-    return well_formed_lines(lines).selectExpr(*keep, f"{_RENDER_SQL} AS text")
+    return _cut(lines, *keep).selectExpr(*keep, f"{_RENDER_SQL} AS text")

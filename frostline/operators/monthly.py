@@ -27,9 +27,12 @@ def filter_elements(lines: DataFrame, elements: tuple[str, ...]) -> DataFrame:
 def decoded_slots(records: DataFrame, *keep: str, element: bool = False) -> DataFrame:
     """Header columns plus each slot's value and quality flag, decoded once (``v0..v30``, ``q0..q30``)."""
     items = list(keep) + list(HEADER_ITEMS)
+    names = list(keep) + ["station_id", "year", "month"]
     if element:
         items.append(f"{layout.element_sql()} AS element")
-    return records.selectExpr(*items, *layout.slot_columns())
+        names.append("element")
+    cut = records.selectExpr(*items, f"{layout.slots_sql()} AS {layout.SLOTS}")
+    return cut.selectExpr(*names, *layout.slot_columns())
 
 
 def monthly_values(lines: DataFrame, element: str, *keep: str) -> DataFrame:

@@ -33,7 +33,9 @@ RECORD, QUARANTINE = "record", "quarantine"
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with its status and the columns of the table it belongs to (others null)."""
     reason = layout.malformed_reason()
-    tagged = lines.select("file_name", "line_no", "ingested_at", "line", reason.alias("reason"))
+    tagged = lines.select(
+        "file_name", "line_no", "ingested_at", "line", reason.alias("reason"), F.expr(layout.slots_sql()).alias(layout.SLOTS)
+    )
     good = F.col("reason").isNull()
 
     def keep(expr, name):

@@ -48,9 +48,11 @@ def yearly_sums_with_quarantine(lines: DataFrame, element_code: str, *keys: str)
     copies in ``n``.
     """
     delivery = QUARANTINE_COLUMNS[:-1]
-    tagged = lines.selectExpr(
-        *keys, *delivery, f"{layout.reason_sql()} AS reason", f"{layout.year_sql()} AS year", *layout.slot_columns()
+    cut = lines.selectExpr(
+        *keys, *delivery, f"{layout.reason_sql()} AS reason", f"{layout.year_sql()} AS year",
+        f"{layout.slots_sql()} AS {layout.SLOTS}",
     )
+    tagged = cut.selectExpr(*keys, *delivery, "reason", "year", *layout.slot_columns())
     valued = rules.with_monthly_value(tagged, element_code, *keys, *QUARANTINE_COLUMNS, "year")
     good = F.col("reason").isNull()
     staged = valued.select(

@@ -52,12 +52,20 @@ def decode_records(lines: DataFrame) -> DataFrame:
     Characters past 269 are ignored. Flags are kept exactly as written (blank,
     letter or NUL); validity is decided later by the day rules.
     """
-    return well_formed_lines(lines).select(
+    cut = well_formed_lines(lines).select(
         *_delivery(lines),
         layout.station_id().alias("station_id"),
         layout.year().alias("year"),
         layout.month().alias("month"),
         layout.element().alias("element"),
+        F.expr(layout.slots_sql()).alias(layout.SLOTS),
+    )
+    return cut.select(
+        *_delivery(lines),
+        "station_id",
+        "year",
+        "month",
+        "element",
         layout.value_array().alias("day_values"),
         layout.mflag_array().alias("mflags"),
         layout.qflag_array().alias("qflags"),
