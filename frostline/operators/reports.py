@@ -65,22 +65,26 @@ def regional_means(
     """Yearly (or finer) means for many regions at once, in one pass over the lines.
 
     ``membership`` maps ``station_id`` to ``region``; regions may overlap. Lines of
-    stations in no region are dropped before decoding. When the membership table
-    is small it is broadcast and each decoded record is counted once per region
-    it belongs to, before a single shuffle of partial sums. Otherwise records are
-    first summed per station, which shrinks them to one row per station and key,
-    and only those sums are shuffle-joined to the membership.
+    stations in no region are dropped before decoding. When the catalog is small,
+    one row per station with its set of regions is broadcast and joined to the
+    raw lines; each decoded record is then counted once per region it belongs
+    to, before a single shuffle of partial sums. Otherwise records are first
+    summed per station, which shrinks them to one row per station and key, and
+    only those sums are shuffle-joined to the membership.
     """
     members = membership.select("station_id", region).distinct()
-    listed = joins.keep_listed(with_station(lines.select("line")), members, limit=limit).drop("station_id")
-    records = monthly.monthly_values_any(listed, elements)
     keys = ("element", *by)
-    if joins.fits_broadcast(members, limit):
-        per_region = records.join(F.broadcast(members), "station_id")
+    regions = members.groupBy("station_id").agg(F.collect_set(region).alias("_regions"))
+    if joins.fits_broadcast(regions, limit):
+        listed = with_station(lines.select("line")).join(F.broadcast(regions), "station_id").drop("station_id")
+        records = monthly.monthly_values_any(listed, elements, "_regions")
+        per_region = records.select(F.explode("_regions").alias(region), *keys, "value")
         totals = per_region.groupBy(region, *keys).agg(
             F.sum("value").cast("long").alias("total"), F.count(F.lit(1)).alias("records")
         )
     else:
+        listed = joins.keep_listed(with_station(lines.select("line")), members, limit=limit).drop("station_id")
+        records = monthly.monthly_values_any(listed, elements)
         per_station = records.groupBy("station_id", *keys).agg(
             F.sum("value").cast("long").alias("total"), F.count(F.lit(1)).alias("records")
         )

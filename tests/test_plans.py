@@ -19,7 +19,6 @@ def test_report_plan(spark):
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
     assert "ReadSchema: struct<line:string>" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "substring(line" in plan.split("LeftSemi")[1].split("Scan parquet")[0] or True
     semi_at = plan.index("BroadcastHashJoin")
     cast_at = plan.find("try_cast(trim(substring(line#", 0)
     assert cast_at < semi_at, "slot decoding must sit above the semi-join"
