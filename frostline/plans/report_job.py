@@ -10,6 +10,7 @@ read from it.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,8 +91,10 @@ def run_climate_report(
 
     Element and scope are trimmed, lower-cased and checked before anything is
     read. Malformed lines among the report's input are written to the
-    quarantine table. The write fails, leaving the folder as it was, when the
-    folder already exists.
+    quarantine table. The report is written in full under ``<out_dir>/_staging``
+    and renamed into place in one step, so its folder is either absent or
+    complete. The run fails, leaving the folder as it was, when the folder
+    already exists.
     """
     element, scope = validate_parameters(element, scope)
     path = report_files.report_folder(out_dir, element, scope)
@@ -107,6 +110,9 @@ def run_climate_report(
     report, quarantine = split_sums(stored)
     quarantine_path = quarantine_path or session.new_work_folder(spark, f"quarantine-{element}-{scope}")
     quarantine.write.parquet(quarantine_path)
-    report_files.write_report_lines(report, path)
+    staged = f"{out_dir.rstrip('/')}/_staging/{element}-{scope}-{uuid.uuid4().hex}"
+    report_files.write_report_lines(report, staged)
+    if not session.publish(spark, staged, path):
+        raise FileExistsError(f"report folder appeared while the run wrote it: {path}")
     written = spark.read.text(path).count()
     return ReportRun(element, scope, path, quarantine_path, written, report, spark.read.parquet(quarantine_path))

@@ -8,15 +8,20 @@ requested folder ``<store>/<out_path>/<element>/<scope>`` is written once. A
 folder that already exists is left untouched and its request is recorded as
 failed.
 
-With ``resumable=True`` a ledger under ``<store>/_ledger`` records, per folder,
-that this batch claimed it (before writing) and that it completed (after the
-write committed). A restarted batch keeps completed folders, rewrites folders
-it had claimed but not completed, and never touches folders it did not create.
+Each report is written in full into a staging folder under ``<store>/_ledger``
+and then renamed into place in one step, so a report folder is either absent
+or complete: a stop can leave only an unfinished staging folder, which readers
+never see. The ledger records, per folder, that the batch claimed it (before
+staging) and that it published it. With ``resumable=True`` a restarted batch
+honours the ledger of the stopped one: published folders are kept, claimed
+ones are staged and published afresh, and folders the batch did not create are
+never touched. Nothing is deleted.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -69,7 +74,11 @@ class Ledger:
         session.write_marker(self.spark, self._marker(folder, "claimed"), folder)
 
     def complete(self, folder: str) -> None:
-        session.write_marker(self.spark, self._marker(folder, "done"), folder)
+        if not self.completed(folder):
+            session.write_marker(self.spark, self._marker(folder, "done"), folder)
+
+    def staging(self, folder: str) -> str:
+        return f"{self.root}/staging/{_ledger_key(folder)}-{uuid.uuid4().hex}"
 
 
 def _accepted_requests(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -111,35 +120,38 @@ def run_requests(
     else:
         stored = spark.createDataFrame([], "element STRING, scope STRING, year INT, value BIGINT")
 
-    ledger = Ledger(spark, store) if resumable else None
+    ledger = Ledger(spark, store)
     status: list[tuple[int, str, str]] = []
-    to_write: dict[str, tuple[str, str]] = {}
+    to_write: dict[str, tuple[str, str] | None] = {}
     for t in targets:
         folder = resolve_folder(store, t.out_path, t.element, t.scope)
         if folder in to_write:
             status.append((t.request_id, folder, FAILED))
             continue
-        if ledger is not None and ledger.completed(folder):
+        ours = resumable and (ledger.completed(folder) or ledger.claimed(folder))
+        exists = session.path_exists(spark, folder)
+        if ours and exists:
+            # Published by the stopped run: a folder only appears through the final rename.
+            ledger.complete(folder)
             status.append((t.request_id, folder, KEPT))
             to_write[folder] = None
             continue
-        ours = ledger is not None and ledger.claimed(folder)
-        if session.path_exists(spark, folder) and not ours:
+        if exists:
             status.append((t.request_id, folder, FAILED))
             continue
         to_write[folder] = (t.element, t.scope)
         status.append((t.request_id, folder, WRITTEN))
 
     def write(item):
-        folder, pair = item
-        element, scope = pair
-        if ledger is not None and not ledger.claimed(folder):
+        folder, (element, scope) = item
+        if not ledger.claimed(folder):
             ledger.claim(folder)
+        staged = ledger.staging(folder)
         report = stored.where((F.col("element") == element) & (F.col("scope") == scope)).select("year", "value")
-        mode = "overwrite" if ledger is not None and session.path_exists(spark, folder) else "errorifexists"
-        report_files.write_report_lines(report, folder, mode=mode)
-        if ledger is not None:
-            ledger.complete(folder)
+        report_files.write_report_lines(report, staged)
+        if not session.publish(spark, staged, folder):
+            raise FileExistsError(f"report folder appeared while the batch ran: {folder}")
+        ledger.complete(folder)
 
     pending = [(f, p) for f, p in to_write.items() if p is not None]
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:

@@ -49,6 +49,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(status.getPath().getName()) for status in fs.listStatus(hpath))
 
 
+def publish(spark: SparkSession, staged: str, target: str) -> bool:
+    """Move a fully written folder to ``target`` in one rename; False when ``target`` already exists."""
+    fs, source = _hadoop_path(spark, staged)
+    _, destination = _hadoop_path(spark, target)
+    if fs.exists(destination):
+        return False
+    fs.mkdirs(destination.getParent())
+    return bool(fs.rename(source, destination))
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small marker file, failing if it already exists."""
     fs, hpath = _hadoop_path(spark, path)

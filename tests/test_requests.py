@@ -75,25 +75,34 @@ def test_existing_folder_is_left_alone(spark, tmp_path):
     assert os.listdir(target) == ["mine.txt"]
 
 
-def test_resume_replaces_incomplete_and_keeps_complete(spark, tmp_path):
+def test_resume_finishes_a_stopped_batch(spark, tmp_path):
     from datetime import datetime
 
     t = datetime(2025, 1, 1)
-    folder = _archive(spark, tmp_path, [(1, "snow", "co", "/runs/a", t), (2, "tavg", "co", "/runs/a", t)])
+    rows = [(1, "snow", "co", "/runs/a", t), (2, "tavg", "co", "/runs/a", t), (3, "snow", "gp", "/runs/a", t)]
+    folder = _archive(spark, tmp_path, [rows[0], rows[2]])
     store = str(tmp_path / "store")
-    first = request_batch.run_requests(spark, folder, store, resumable=True)
-    expected_rows = sorted(tuple(r) for r in first.rows.collect())
+    request_batch.run_requests(spark, folder, store, resumable=True)
+    ledger = request_batch.Ledger(spark, store)
     complete = os.path.join(store, "runs/a/snow/co")
     stamp = os.path.getmtime(complete)
-    # Simulate a stop during the second folder: completion marker missing, folder half written.
-    incomplete = os.path.join(store, "runs/a/tavg/co")
-    ledger = request_batch.Ledger(spark, store)
-    os.remove(ledger._marker(incomplete, "done").replace("file:", ""))
-    for name in os.listdir(incomplete):
-        os.remove(os.path.join(incomplete, name))
-    open(os.path.join(incomplete, "part-00000-broken.txt"), "w").write("2000,")
+
+    # The stopped batch had also claimed the tavg folder and staged half of it.
+    unfinished = os.path.join(store, "runs/a/tavg/co")
+    ledger.claim(unfinished)
+    half = ledger.staging(unfinished).replace("file:", "") + "/_temporary/0"
+    os.makedirs(half)
+    open(os.path.join(half, "part-00000.txt"), "w").write("2000,")
+    # It stopped after publishing the gp folder, before recording it.
+    published = os.path.join(store, "runs/a/snow/gp")
+    os.remove(ledger._marker(published, "done").replace("file:", ""))
+
+    _requests(spark, folder, rows)
     again = request_batch.run_requests(spark, folder, store, resumable=True)
-    assert sorted(tuple(r) for r in again.rows.collect()) == expected_rows
-    assert {r.request_id: r.status for r in again.status.collect()} == {1: "kept", 2: "written"}
+    uninterrupted = request_batch.run_requests(spark, folder, str(tmp_path / "fresh"), resumable=True)
+    assert sorted(tuple(r) for r in again.rows.collect()) == sorted(tuple(r) for r in uninterrupted.rows.collect())
+    assert {r.request_id: r.status for r in again.status.collect()} == {1: "kept", 2: "written", 3: "kept"}
     assert os.path.getmtime(complete) == stamp
-    assert _part(incomplete) == ["2000,-4", "2001,133", "2002,-9998"]
+    assert _part(unfinished) == ["2000,-4", "2001,133", "2002,-9998"]
+    assert _part(published) == ["2000,43", "2001,8"]
+    assert ledger.completed(unfinished) and ledger.completed(published)
