@@ -144,12 +144,9 @@ def tmax_report_co(spark, archive_dir):
 
 def all_reports_one_pass(spark, archive_dir):
     """All 20 reports in one pass; malformed lines of in-region stations go to a quarantine table."""
-    lines = _lines(spark, archive_dir)
-    stations = _stations(spark, archive_dir)
-    members = scopes.station_scope_membership(stations)
-    wanted = monthly.filter_elements(lines, rules.REPORT_ELEMENTS)
-    _write_quarantine(spark, reports.scope_observations(wanted, members), "all-reports")
-    return session.materialize(spark, reports.all_reports(lines, stations), "all-reports")
+    members = scopes.station_scope_membership(_stations(spark, archive_dir))
+    run = report_job.run_regional_means(spark, _lines(spark, archive_dir), members, "scope")
+    return run.means.select(F.lower("element").alias("element"), "scope", "year", "value")
 
 
 def monthly_series_by_scope(spark, archive_dir):

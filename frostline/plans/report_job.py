@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from frostline import session
 from frostline.functions import layout, rules
-from frostline.operators import reports
+from frostline.operators import joins, monthly, reports
 from frostline.plans.parameters import validate_parameters
-from frostline.sources import report_files
+from frostline.sources import observations, report_files
 from frostline.sources.stations import scan_stations
 
 QUARANTINE_COLUMNS = ("file_name", "line_no", "ingested_at", "line", "reason")
@@ -116,3 +116,76 @@ def run_climate_report(
         raise FileExistsError(f"report folder appeared while the run wrote it: {path}")
     written = spark.read.text(path).count()
     return ReportRun(element, scope, path, quarantine_path, written, report, spark.read.parquet(quarantine_path))
+
+
+@dataclass
+class RegionalRun:
+    """Stored result of a one-pass regional run: the means and the quarantined input lines."""
+
+    means: DataFrame
+    quarantine: DataFrame
+
+
+def _regional_summary(lines: DataFrame, regions: DataFrame, region: str, elements: tuple[str, ...], by: tuple[str, ...]) -> DataFrame:
+    delivery = QUARANTINE_COLUMNS[:-1]
+    listed = (
+        monthly.filter_elements(lines.select(*delivery), elements)
+        .withColumn("station_id", layout.station_id())
+        .join(F.broadcast(regions), "station_id")
+        .drop("station_id")
+    )
+    header = [f"{layout.element_sql()} AS element", f"{layout.year_sql()} AS year", f"{layout.month_sql()} AS month"]
+    cut = listed.selectExpr(
+        *delivery, "_regions", f"{layout.reason_sql()} AS reason", *header, f"{layout.slots_sql()} AS {layout.SLOTS}"
+    )
+    tagged = cut.selectExpr(*delivery, "_regions", "reason", "element", "year", "month", *layout.slot_columns())
+    valued = rules.with_monthly_value_any(tagged, "element", *QUARANTINE_COLUMNS, "_regions", "element", "year", "month")
+    good = F.col("reason").isNull()
+    nothing = F.array(F.lit(None).cast("string"))
+    staged = valued.select(
+        F.explode(F.when(good, F.col("_regions")).otherwise(nothing)).alias(region),
+        F.when(good, F.col("element")).alias("element"),
+        *[F.when(good, F.col(k)).alias(k) for k in by],
+        F.when(good, F.col("value")).otherwise(F.lit(0).cast("long")).alias("value"),
+        F.when(~good, _bad_struct()).alias("bad"),
+    )
+    return staged.groupBy(region, "element", *by, "bad").agg(
+        F.sum("value").cast("long").alias("total"), F.count(F.lit(1)).alias("n")
+    )
+
+
+def run_regional_means(
+    spark: SparkSession,
+    lines: DataFrame,
+    membership: DataFrame,
+    region: str,
+    elements: tuple[str, ...] = rules.REPORT_ELEMENTS,
+    by: tuple[str, ...] = ("year",),
+    limit: int = joins.BROADCAST_ROW_LIMIT,
+) -> RegionalRun:
+    """Regional means and the quarantine of their input in one pass over the lines, stored in the shared folder.
+
+    Each in-region line of the elements is read and validated once: a good line
+    adds its monthly value to every region of its station, a malformed one forms
+    its own group with its number of copies. Beyond the broadcast limit the
+    means and the quarantine are computed by two shuffle-joined passes instead.
+    """
+    members = membership.select("station_id", region).distinct()
+    regions = members.groupBy("station_id").agg(F.collect_set(region).alias("_regions"))
+    if joins.fits_broadcast(regions, limit):
+        stored = session.materialize(spark, _regional_summary(lines, regions, region, elements, by), "regional")
+        means = stored.where(F.col("bad").isNull()).select(
+            region, "element", *by, F.col("n").alias("records"), rules.trunc_div(F.col("total"), F.col("n")).alias("value")
+        )
+        bad = stored.where(F.col("bad").isNotNull()).select(
+            F.explode(F.array_repeat(F.col("bad"), F.col("n").cast("int"))).alias("bad")
+        ).select("bad.*")
+        quarantine_path = session.new_work_folder(spark, "regional-quarantine")
+        bad.write.parquet(quarantine_path)
+        return RegionalRun(means, spark.read.parquet(quarantine_path))
+    means = session.materialize(spark, reports.regional_means(lines, members, region, elements, by, limit), "regional")
+    scoped = reports.scope_observations(monthly.filter_elements(lines, elements), members)
+    quarantine = session.materialize(
+        spark, observations.malformed_lines(scoped.select(*QUARANTINE_COLUMNS[:-1])), "regional-quarantine"
+    )
+    return RegionalRun(means, quarantine)

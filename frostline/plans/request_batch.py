@@ -29,9 +29,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline import session
-from frostline.operators import monthly, reports, scopes
+from frostline.operators import reports, scopes
+from frostline.plans.report_job import run_regional_means
 from frostline.plans.parameters import validate_report_requests
-from frostline.sources import archive, observations, report_files
+from frostline.sources import archive, report_files
 from frostline.sources.stations import parse_stations
 
 WRITTEN, KEPT, FAILED = "written", "kept", "failed"
@@ -92,18 +93,15 @@ def _accepted_requests(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def compute_reports(spark: SparkSession, archive_dir: str, pairs: list[tuple[str, str]]) -> DataFrame:
-    """``element, scope, year, value`` for the requested pairs, in one pass; quarantines bad input lines."""
+    """``element, scope, year, value`` for the requested pairs, in one pass that also quarantines bad input lines."""
     lines = archive.read_dly_lines(spark, archive_dir)
     stations = parse_stations(archive.read_station_lines(spark, archive_dir).select("line"))
     wanted_scopes = tuple(sorted({s for _, s in pairs}))
     codes = tuple(sorted({reports.element_code(e) for e, _ in pairs}))
     members = scopes.station_scope_membership(stations, wanted_scopes)
-    scoped = reports.scope_observations(monthly.filter_elements(lines, codes), members)
-    quarantine = session.new_work_folder(spark, "quarantine-requests")
-    observations.malformed_lines(scoped.select("file_name", "line_no", "ingested_at", "line")).write.parquet(quarantine)
-    means = reports.regional_means(lines, members, "scope", elements=codes)
+    run = run_regional_means(spark, lines, members, "scope", elements=codes)
     wanted = spark.createDataFrame(pairs, "element STRING, scope STRING")
-    table = means.select(F.lower("element").alias("element"), "scope", "year", "value").join(
+    table = run.means.select(F.lower("element").alias("element"), "scope", "year", "value").join(
         F.broadcast(wanted), ["element", "scope"]
     )
     return session.materialize(spark, table, "requested-reports")

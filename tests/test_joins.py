@@ -35,3 +35,19 @@ def test_regional_means_fallback(spark):
     broadcast = reports.regional_means(lines, members, "scope")
     shuffled = reports.regional_means(lines, members, "scope", limit=0)
     assert _sorted(shuffled) == _sorted(broadcast)
+
+
+def test_one_pass_regional_run_quarantines_its_input(spark):
+    from frostline.operators import monthly
+    from frostline.plans import report_job
+    from frostline.sources import observations
+
+    lines, stations = _inputs(spark)
+    members = scopes.station_scope_membership(stations)
+    scoped = reports.scope_observations(monthly.filter_elements(lines, ("SNOW", "TAVG", "TMIN", "TMAX")), members)
+    expected = _sorted(observations.malformed_lines(scoped.select("file_name", "line_no", "ingested_at", "line")))
+    assert expected, "the odd archive has malformed in-region lines"
+    broadcast = report_job.run_regional_means(spark, lines, members, "scope")
+    shuffled = report_job.run_regional_means(spark, lines, members, "scope", limit=0)
+    assert _sorted(broadcast.quarantine) == expected == _sorted(shuffled.quarantine)
+    assert _sorted(broadcast.means) == _sorted(shuffled.means) == _sorted(reports.regional_means(lines, members, "scope"))
