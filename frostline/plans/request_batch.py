@@ -101,16 +101,15 @@ def compute_reports(spark: SparkSession, archive_dir: str, pairs: list[tuple[str
     members = scopes.station_scope_membership(stations, wanted_scopes)
     run = run_regional_means(spark, lines, members, "scope", elements=codes)
     wanted = spark.createDataFrame(pairs, "element STRING, scope STRING")
-    table = run.means.select(F.lower("element").alias("element"), "scope", "year", "value").join(
+    return run.means.select(F.lower("element").alias("element"), "scope", "year", "value").join(
         F.broadcast(wanted), ["element", "scope"]
     )
-    return session.materialize(spark, table, "requested-reports")
 
 
 def run_requests(
     spark: SparkSession, archive_dir: str, store: str, resumable: bool = False, parallel_writes: int = 8
 ) -> RequestBatch:
-    accepted = session.materialize(spark, _accepted_requests(spark, archive_dir), "accepted-requests")
+    accepted = _accepted_requests(spark, archive_dir)
     targets = accepted.orderBy("requested_at", "request_id").collect()
     pairs = sorted({(t.element, t.scope) for t in targets})
     if pairs:
