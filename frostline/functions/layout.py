@@ -119,20 +119,8 @@ def value_text_sql(i: int, line: str = "line") -> str:
     return f"substring({line}, {slot_start(i)}, {VALUE_LEN})"
 
 
-def value_sql(i: int, line: str = "line") -> str:
-    return f"try_cast(trim({value_text_sql(i, line)}) AS INT)"
 
 
-def mflag_sql(i: int, line: str = "line") -> str:
-    return f"substring({line}, {slot_start(i) + MFLAG_OFFSET}, 1)"
-
-
-def qflag_sql(i: int, line: str = "line") -> str:
-    return f"substring({line}, {slot_start(i) + QFLAG_OFFSET}, 1)"
-
-
-def sflag_sql(i: int, line: str = "line") -> str:
-    return f"substring({line}, {slot_start(i) + SFLAG_OFFSET}, 1)"
 
 
 def values_joined_sql(line: str = "line") -> str:

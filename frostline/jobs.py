@@ -19,8 +19,8 @@ from frostline.plans import ingest, latest_table, parameters, report_job, reques
 from frostline.sources import archive, observations, report_files
 from frostline.sources.stations import parse_stations
 
-# Point in time of the "as of" views: 2025-07-01 00:00 UTC.
-AS_OF = "2025-07-01 00:00:00"
+# Point in time of the "as of" views: 2025-07-01 00:00 UTC (explicit zone, whatever the session's).
+AS_OF = "2025-07-01T00:00:00Z"
 # Days shown by the day lookup job: the edges of the 31 slots and one day on each side.
 LOOKUP_DAYS = (0, 1, 29, 31, 32)
 
@@ -165,6 +165,10 @@ def station_yearly_temperature(spark, archive_dir):
     return reports.station_yearly(_lines(spark, archive_dir), "tavg")
 
 
+def station_monthly_climatology(spark, archive_dir):
+    return reports.station_monthly_climatology(_lines(spark, archive_dir))
+
+
 def warming_trend_by_scope(spark, archive_dir):
     """Least-squares trend of each region's TAVG report; a region with no report rows has 0 years."""
     lines, stations = _lines(spark, archive_dir), _stations(spark, archive_dir)

@@ -133,6 +133,21 @@ def station_yearly(lines: DataFrame, element: str) -> DataFrame:
     )
 
 
+def station_monthly_climatology(lines: DataFrame, elements: tuple[str, ...] = ("SNOW", "TAVG")) -> DataFrame:
+    """Per station, element and calendar month: records over all years and their truncated mean value.
+
+    The seasonal normal of each station, the baseline a month of a report is
+    compared against. Partial sums per partition keep a hot station cheap.
+    """
+    values = monthly.monthly_values_any(lines.select("line"), elements)
+    totals = values.groupBy("station_id", "element", "month").agg(
+        F.sum("value").cast("long").alias("total"), F.count(F.lit(1)).alias("records")
+    )
+    return totals.select(
+        "station_id", "element", "month", "records", rules.trunc_div(F.col("total"), F.col("records")).alias("value")
+    )
+
+
 def spread(high: DataFrame, low: DataFrame) -> DataFrame:
     """Two yearly reports side by side on the years both have, with their difference."""
     return (

@@ -59,7 +59,11 @@ def latest_records(lines: DataFrame) -> DataFrame:
 
 
 def delivered_before(lines: DataFrame, cutoff: datetime | str) -> DataFrame:
-    """Lines that had landed before ``cutoff``; lines of the initial load (no time) always had."""
+    """Lines that had landed before ``cutoff``; lines of the initial load (no time) always had.
+
+    A text ``cutoff`` should carry its zone (``2025-07-01T00:00:00Z``); without one
+    it is read in the session time zone.
+    """
     stamp = F.lit(cutoff).cast("timestamp") if isinstance(cutoff, str) else F.lit(cutoff)
     return lines.where(F.col("ingested_at").isNull() | (F.col("ingested_at") < stamp))
 

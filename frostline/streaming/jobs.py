@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from frostline.functions import layout, rules
-from frostline.operators import joins, monthly, reports, scopes
+from frostline.operators import monthly, reports, scopes
 from frostline.plans import ingest, latest_table
 from frostline.sources import observations
 from frostline.streaming import epochs
@@ -22,6 +22,14 @@ from frostline.streaming import epochs
 QUARANTINE_COLUMNS = ("file_name", "line_no", "ingested_at", "line", "reason")
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_day(timestamp: F.Column) -> F.Column:
+    """The UTC calendar day of an instant, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(timestamp) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
 def _writer(frame: DataFrame, checkpoint: str, available_now: bool, mode: str = "append"):
     writer = frame.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -107,7 +115,7 @@ COUNTS_SCHEMA = "day DATE, element STRING, lines BIGINT"
 def start_ingest_counts(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Running count of well-formed lines per landing day (UTC) and element code, late lines included."""
     landed = observations.well_formed_lines(lines.where(F.col("ingested_at").isNotNull()))
-    counts = landed.groupBy(F.to_date("ingested_at").alias("day"), layout.element().alias("element")).agg(
+    counts = landed.groupBy(utc_day(F.col("ingested_at")).alias("day"), layout.element().alias("element")).agg(
         F.count(F.lit(1)).alias("lines")
     )
     return (
@@ -144,7 +152,3 @@ def start_windowed_snowfall(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "station_id", "year", "month", "records", "total"
     )
     return _writer(flat, checkpoint, available_now).format("parquet").start(table)
-
-
-def broadcastable(stations: DataFrame) -> bool:
-    return joins.fits_broadcast(stations.select("station_id").distinct())

@@ -76,3 +76,23 @@ def test_trend_slopes(spark, folder):
 
 def test_approximate_names_are_known():
     assert APPROXIMATE <= set(statements(exact_only=False))
+
+
+@pytest.mark.parametrize("name", ["records_as_of", "snow_report_co_as_of", "streaming_ingest_counts_by_day"])
+def test_time_cutoffs_ignore_session_time_zone(spark, name):
+    where = archive("odd")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Denver")
+    try:
+        frame = getattr(jobs, name)(spark, where)
+        rows = [tuple(r) for r in frame.collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    _, expected = duckdb_rows(where, statements()[name])
+    if name == "records_as_of":
+        # Compare keys and chosen lines; timestamps render in the session zone.
+        assert multiset((r[0], r[1], r[2], r[3], r[4], r[5], r[7]) for r in rows) == multiset(
+            (r[0], r[1], r[2], r[3], r[4], r[5], r[7]) for r in expected
+        )
+    else:
+        assert multiset(rows) == multiset(expected)

@@ -168,3 +168,23 @@ def test_station_catalog_rejects_non_numeric_coordinates(spark):
 
 def test_snow_report_job_entry(spark, golden):
     assert sorted(tuple(r) for r in jobs.snow_report_co(spark, golden).collect()) == fixtures.EXPECTED_REPORTS[("snow", "co")]
+
+
+def test_decoded_records_equal_the_record_table(spark):
+    from frostline.sources import observations
+    from frostline.sql import statements
+    from frostline.sql.compare import duckdb_rows, multiset
+    from tests.conftest import archive
+
+    where = archive("odd")
+    frame = observations.decode_records(tables.read_dly_lines(spark, where))
+    _, expected = duckdb_rows(where, statements()["load_monthly_records"])
+    assert multiset(tuple(r) for r in frame.collect()) == multiset(expected)
+
+
+def test_report_file_round_trip(spark, golden, tmp_path):
+    from frostline.sources import report_files
+
+    report = reports.climate_report(_lines(spark, golden), _stations(spark, golden), "tavg", "gp")
+    path = report_files.write_report(report, str(tmp_path / "out"), "tavg", "gp")
+    assert sorted(tuple(r) for r in report_files.read_report(spark, path).collect()) == fixtures.EXPECTED_REPORTS[("tavg", "gp")]
