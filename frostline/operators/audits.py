@@ -24,13 +24,18 @@ def records_per_file(lines: DataFrame) -> DataFrame:
 
 
 def duplicate_records(lines: DataFrame) -> DataFrame:
-    """Records (station, year, month, element) delivered more than once, and their distinct versions."""
+    """Records (station, year, month, element) delivered more than once, and their distinct versions.
+
+    Versions are told apart by the SHA-256 digest of their first 269 characters:
+    32 bytes instead of the text in the shuffle, with no practical chance of
+    two different versions sharing a digest.
+    """
     records = well_formed_lines(lines).select(
         layout.station_id().alias("station_id"),
         layout.year().alias("year"),
         layout.month().alias("month"),
         layout.element().alias("element"),
-        F.substring("line", 1, layout.RECORD_LENGTH).alias("version"),
+        F.unhex(F.sha2(F.substring("line", 1, layout.RECORD_LENGTH), 256)).alias("version"),
     )
     return (
         records.groupBy("station_id", "year", "month", "element")
