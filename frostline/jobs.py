@@ -56,14 +56,17 @@ def _write_quarantine(spark: SparkSession, lines: DataFrame, name: str) -> str:
 
 
 def monthly_snowfall(spark, archive_dir):
+    """Each well-formed SNOW record's monthly total of quality-passed positive days (0 when none)."""
     return monthly.monthly_snowfall(_lines(spark, archive_dir))
 
 
 def monthly_temperature(spark, archive_dir):
+    """Each TAVG, TMIN and TMAX record's truncated mean of quality-passed, non-missing days (0 when none)."""
     return monthly.monthly_temperature(_lines(spark, archive_dir))
 
 
 def yearly_totals_snow(spark, archive_dir):
+    """Per year, the 64-bit sum of snowfall monthly totals and the record count behind the yearly mean."""
     values = monthly.monthly_values(_lines(spark, archive_dir).select("line"), rules.SNOW)
     return yearly.yearly_totals(values)
 
@@ -72,22 +75,27 @@ def yearly_totals_snow(spark, archive_dir):
 
 
 def yearly_snowfall(spark, archive_dir):
+    """Yearly mean of station-month snowfall totals over every station, catalogued or not."""
     return reports.archive_report(_lines(spark, archive_dir), "snow")
 
 
 def yearly_temperature_tavg(spark, archive_dir):
+    """Yearly mean of station-month TAVG means over every station, truncated twice."""
     return reports.archive_report(_lines(spark, archive_dir), "tavg")
 
 
 def yearly_temperature_tmin(spark, archive_dir):
+    """Yearly mean of station-month TMIN means over every station, truncated twice."""
     return reports.archive_report(_lines(spark, archive_dir), "tmin")
 
 
 def yearly_temperature_tmax(spark, archive_dir):
+    """Yearly mean of station-month TMAX means over every station, truncated twice."""
     return reports.archive_report(_lines(spark, archive_dir), "tmax")
 
 
 def empty_month_share(spark, archive_dir):
+    """Per report element and year: records, and records with no usable day that enter the means as 0."""
     return audits.empty_month_share(_lines(spark, archive_dir))
 
 
@@ -95,50 +103,62 @@ def empty_month_share(spark, archive_dir):
 
 
 def snow_report_co(spark, archive_dir):
+    """The Colorado snow report: validated run that quarantines, writes snow/co and counts its lines."""
     return _report_run(spark, archive_dir, "snow", "co")
 
 
 def snow_report_fr(spark, archive_dir):
+    """The Front Range snow report, run and written like the Colorado one."""
     return _report_run(spark, archive_dir, "snow", "fr")
 
 
 def snow_report_rm(spark, archive_dir):
+    """The Rocky Mountains snow report, run and written like the Colorado one."""
     return _report_run(spark, archive_dir, "snow", "rm")
 
 
 def snow_report_gp(spark, archive_dir):
+    """The Great Plains snow report, run and written like the Colorado one."""
     return _report_run(spark, archive_dir, "snow", "gp")
 
 
 def snow_report_fc(spark, archive_dir):
+    """The Fort Collins snow report, run and written like the Colorado one."""
     return _report_run(spark, archive_dir, "snow", "fc")
 
 
 def tavg_report_co(spark, archive_dir):
+    """The Colorado TAVG temperature report, run and written under tavg/co."""
     return _report_run(spark, archive_dir, "tavg", "co")
 
 
 def tavg_report_fr(spark, archive_dir):
+    """The Front Range TAVG report, run and written under tavg/fr."""
     return _report_run(spark, archive_dir, "tavg", "fr")
 
 
 def tavg_report_rm(spark, archive_dir):
+    """The Rocky Mountains TAVG report, run and written under tavg/rm."""
     return _report_run(spark, archive_dir, "tavg", "rm")
 
 
 def tavg_report_gp(spark, archive_dir):
+    """The Great Plains TAVG report, run and written under tavg/gp."""
     return _report_run(spark, archive_dir, "tavg", "gp")
 
 
 def tavg_report_fc(spark, archive_dir):
+    """The Fort Collins TAVG report, run and written under tavg/fc."""
     return _report_run(spark, archive_dir, "tavg", "fc")
 
 
 def tmin_report_co(spark, archive_dir):
+    """The Colorado TMIN report: daily minima averaged, never minimised."""
     return _report_run(spark, archive_dir, "tmin", "co")
 
 
 def tmax_report_co(spark, archive_dir):
+    """The Colorado TMAX report: daily maxima averaged, never maximised."""
     return _report_run(spark, archive_dir, "tmax", "co")
 
 
@@ -150,22 +170,27 @@ def all_reports_one_pass(spark, archive_dir):
 
 
 def monthly_series_by_scope(spark, archive_dir):
+    """Per region, element (SNOW, TAVG), year and calendar month: records and mean value, for seasonal views."""
     return reports.monthly_series_by_scope(_lines(spark, archive_dir), _stations(spark, archive_dir))
 
 
 def snow_report_all_states(spark, archive_dir):
+    """The yearly snow report for every non-empty state or province code in the catalog."""
     return reports.snow_report_all_states(_lines(spark, archive_dir), _stations(spark, archive_dir))
 
 
 def station_yearly_snowfall(spark, archive_dir):
+    """Per station and year: snowfall months, their total and truncated mean, for drill-down."""
     return reports.station_yearly(_lines(spark, archive_dir), "snow")
 
 
 def station_yearly_temperature(spark, archive_dir):
+    """Per station and year: TAVG months, their total and truncated mean, for drill-down."""
     return reports.station_yearly(_lines(spark, archive_dir), "tavg")
 
 
 def station_monthly_climatology(spark, archive_dir):
+    """Per station, element and calendar month over all years: records and mean value, the seasonal normal."""
     return reports.station_monthly_climatology(_lines(spark, archive_dir))
 
 
@@ -181,11 +206,13 @@ def warming_trend_by_scope(spark, archive_dir):
 
 
 def report_year_over_year(spark, archive_dir):
+    """The Colorado snow report beside each previous report year, with the change."""
     report = reports.climate_report(_lines(spark, archive_dir), _stations(spark, archive_dir), "snow", "co")
     return yearly.year_over_year(report)
 
 
 def temperature_spread_report_co(spark, archive_dir):
+    """Colorado TMAX and TMIN reports side by side on their common years, with the spread."""
     lines, stations = _lines(spark, archive_dir), _stations(spark, archive_dir)
     high = reports.climate_report(lines, stations, "tmax", "co")
     low = reports.climate_report(lines, stations, "tmin", "co")
@@ -193,16 +220,19 @@ def temperature_spread_report_co(spark, archive_dir):
 
 
 def format_report(spark, archive_dir):
+    """The Colorado snow report rendered as year,value lines, without writing them."""
     report = reports.climate_report(_lines(spark, archive_dir), _stations(spark, archive_dir), "snow", "co")
     return yearly.format_report(report)
 
 
 def report_line_count(spark, archive_dir):
+    """The number of lines of the Colorado snow report."""
     report = reports.climate_report(_lines(spark, archive_dir), _stations(spark, archive_dir), "snow", "co")
     return yearly.report_line_count(report)
 
 
 def sort_by_year(spark, archive_dir):
+    """The Colorado snow report in ascending year order, the order of its text file."""
     report = reports.climate_report(_lines(spark, archive_dir), _stations(spark, archive_dir), "snow", "co")
     return yearly.sort_by_year(report)
 
@@ -219,17 +249,20 @@ def write_report(spark, archive_dir):
 
 
 def snow_report_co_latest(spark, archive_dir):
+    """The Colorado snow report over the latest delivered version of each record; quarantines bad input."""
     lines, stations = _lines(spark, archive_dir), _stations(spark, archive_dir)
     _write_quarantine(spark, reports.report_input(lines, stations, "snow", "co"), "snow-co-latest")
     return reports.latest_climate_report(lines, stations, "snow", "co")
 
 
 def snow_report_co_as_of(spark, archive_dir):
+    """The latest-version Colorado snow report as it stood before 2025-07-01 00:00 UTC."""
     lines, stations = _lines(spark, archive_dir), _stations(spark, archive_dir)
     return reports.latest_climate_report(lines, stations, "snow", "co", cutoff=AS_OF)
 
 
 def records_as_of(spark, archive_dir):
+    """The latest version of every record among lines landed before 2025-07-01 00:00 UTC."""
     return versions.records_as_of(_lines(spark, archive_dir), AS_OF)
 
 
@@ -244,10 +277,12 @@ def upsert_latest_records(spark, archive_dir):
 
 
 def station_record_coverage(spark, archive_dir):
+    """Per station and element: records, period of record, present days and quality-passed days."""
     return audits.station_record_coverage(_lines(spark, archive_dir))
 
 
 def duplicate_records(spark, archive_dir):
+    """Records delivered more than once, with their number of distinct versions."""
     return audits.duplicate_records(_lines(spark, archive_dir))
 
 
@@ -255,10 +290,12 @@ def duplicate_records(spark, archive_dir):
 
 
 def approx_stations_per_year(spark, archive_dir):
+    """Approximate distinct reporting stations per element (SNOW, TAVG) and year."""
     return approx.approx_stations_per_year(_lines(spark, archive_dir))
 
 
 def approx_median_monthly_snowfall(spark, archive_dir):
+    """Per year: exact snowfall record count and an approximate median monthly total."""
     return approx.approx_median_monthly_snowfall(_lines(spark, archive_dir))
 
 
@@ -266,35 +303,43 @@ def approx_median_monthly_snowfall(spark, archive_dir):
 
 
 def filter_element_snow(spark, archive_dir):
+    """Well-formed records whose element code is exactly SNOW."""
     records = observations.header(monthly.filter_element(_lines(spark, archive_dir), rules.SNOW), "file_name", "line_no")
     return records.select("file_name", "line_no", "station_id", "year", "month")
 
 
 def quality_passed_days(spark, archive_dir):
+    """Every decoded day whose quality flag is blank or NUL, missing values included."""
     return days.quality_passed_days(_lines(spark, archive_dir))
 
 
 def valid_snow_days(spark, archive_dir):
+    """Snowfall days that count: quality-passed and positive."""
     return days.valid_snow_days(_lines(spark, archive_dir))
 
 
 def valid_temperature_days(spark, archive_dir):
+    """TAVG days that count: quality-passed and not missing."""
     return days.valid_temperature_days(_lines(spark, archive_dir))
 
 
 def day_lookup(spark, archive_dir):
+    """Value and flags of days 0, 1, 29, 31 and 32 of every record; defaults outside the 31 slots."""
     return days.day_lookup(_lines(spark, archive_dir), LOOKUP_DAYS, "file_name", "line_no")
 
 
 def render_records(spark, archive_dir):
+    """Each record as a readable dump line with its header and 31 day groups."""
     return days.render_records(_lines(spark, archive_dir), "file_name", "line_no")
 
 
 def decode_day_slots(spark, archive_dir):
+    """Every well-formed record as 31 typed day rows with value and three flags."""
     return days.day_table(_lines(spark, archive_dir), "file_name", "line_no")
 
 
 def quality_flag_profile(spark, archive_dir):
+    """Per element and quality flag character: how many present day values carry it."""
     return audits.quality_flag_profile(_lines(spark, archive_dir))
 
 
@@ -302,25 +347,30 @@ def quality_flag_profile(spark, archive_dir):
 
 
 def scan_stations(spark, archive_dir):
+    """The station catalog parsed into ID, coordinates and state, one row per line."""
     return _stations(spark, archive_dir)
 
 
 def scan_observations(spark, archive_dir):
+    """Delivered lines with their raw header fields, nothing trimmed or rejected."""
     return observations.scan_observations(_lines(spark, archive_dir))
 
 
 def quarantine_bad_lines(spark, archive_dir):
+    """Lines that cannot be decoded, with the reason, written to their own table."""
     path = _write_quarantine(spark, _lines(spark, archive_dir), "bad-lines")
     return spark.read.parquet(path)
 
 
 def load_monthly_records(spark, archive_dir):
+    """One pass writing the typed record table (day arrays) and the quarantine; returns the records."""
     path = session.new_work_folder(spark, "records")
     ingest.write_ingest(_lines(spark, archive_dir), path)
     return ingest.read_records(spark, path)
 
 
 def records_per_file(spark, archive_dir):
+    """Per delivered file: rows, distinct line numbers, malformed rows and first landing time."""
     return audits.records_per_file(_lines(spark, archive_dir))
 
 
@@ -328,27 +378,33 @@ def records_per_file(spark, archive_dir):
 
 
 def stations_in_state_co(spark, archive_dir):
+    """Distinct catalog stations listed in Colorado."""
     return scopes.stations_in_state(_stations(spark, archive_dir), "CO")
 
 
 def stations_in_box_fr(spark, archive_dir):
+    """Distinct catalog stations strictly inside the Front Range box, whatever their state."""
     return scopes.stations_in_box(_stations(spark, archive_dir), scopes.BOX_SCOPES["fr"])
 
 
 def station_scope_membership(spark, archive_dir):
+    """Every station and each of the five named regions it belongs to."""
     return scopes.station_scope_membership(_stations(spark, archive_dir))
 
 
 def scope_observations_co(spark, archive_dir):
+    """Raw delivered lines of Colorado stations, before any decoding."""
     lines = _lines(spark, archive_dir).select("file_name", "line_no", "ingested_at", "line")
     return reports.scope_observations(lines, scopes.stations_in_state(_stations(spark, archive_dir), "CO"))
 
 
 def duplicate_station_lines(spark, archive_dir):
+    """Station IDs listed more than once, with their distinct positions and states."""
     return audits.duplicate_station_lines(_stations(spark, archive_dir))
 
 
 def orphan_observations(spark, archive_dir):
+    """Stations with well-formed lines but no catalog entry: lines and year range."""
     return audits.orphan_observations(_lines(spark, archive_dir), _stations(spark, archive_dir))
 
 
@@ -356,16 +412,19 @@ def orphan_observations(spark, archive_dir):
 
 
 def validate_report_requests(spark, archive_dir):
+    """Each report request's normalised element and region, and whether it is accepted."""
     return parameters.validate_report_requests(archive.read_report_requests(spark, archive_dir))
 
 
 def run_report_requests(spark, archive_dir):
+    """Runs every accepted request, writing each report folder once; returns each request's rows."""
     store = session.new_work_folder(spark, "report-store")
     batch = request_batch.run_requests(spark, archive_dir, store)
     return batch.rows
 
 
 def resume_report_requests(spark, archive_dir):
+    """Runs the request batch with its ledger honoured, as a restart after a stop would."""
     store = session.new_work_folder(spark, "report-store")
     batch = request_batch.run_requests(spark, archive_dir, store, resumable=True)
     return batch.rows
@@ -380,6 +439,7 @@ def _stream_folders(spark, name):
 
 
 def streaming_load_records(spark, archive_dir):
+    """Streams delivered lines into the record table and quarantine exactly once."""
     from frostline.streaming import jobs as streams
 
     table, checkpoint, _ = _stream_folders(spark, "stream-records")
@@ -388,6 +448,7 @@ def streaming_load_records(spark, archive_dir):
 
 
 def streaming_latest_records(spark, archive_dir):
+    """Streams delivered lines into the latest-record table, upserting each batch."""
     from frostline.streaming import jobs as streams
 
     table, checkpoint, root = _stream_folders(spark, "stream-latest")
@@ -398,6 +459,7 @@ def streaming_latest_records(spark, archive_dir):
 
 
 def streaming_snow_report_co(spark, archive_dir):
+    """Keeps the Colorado snow report's yearly sums in streaming state; quarantines bad input."""
     from frostline.streaming import jobs as streams
 
     table, checkpoint, root = _stream_folders(spark, "stream-snow-co")
@@ -412,6 +474,7 @@ def streaming_snow_report_co(spark, archive_dir):
 
 
 def streaming_ingest_counts_by_day(spark, archive_dir):
+    """Running count of well-formed lines per UTC landing day and element code."""
     from frostline.streaming import jobs as streams
 
     table, checkpoint, _ = _stream_folders(spark, "stream-counts")
@@ -420,6 +483,7 @@ def streaming_ingest_counts_by_day(spark, archive_dir):
 
 
 def streaming_monthly_snowfall_watermarked(spark, archive_dir):
+    """Station-month snowfall per one-day landing window, final once a two-day watermark passes."""
     from frostline.streaming import jobs as streams
 
     table, checkpoint, _ = _stream_folders(spark, "stream-windowed")
