@@ -20,7 +20,7 @@ from frostline import session
 from frostline.functions import layout, rules
 from frostline.operators import joins, monthly, reports
 from frostline.plans.parameters import validate_parameters
-from frostline.sources import observations, report_files
+from frostline.sources import archive, observations, report_files
 from frostline.sources.stations import scan_stations
 
 QUARANTINE_COLUMNS = ("file_name", "line_no", "ingested_at", "line", "reason")
@@ -100,7 +100,7 @@ def run_climate_report(
     path = report_files.report_folder(out_dir, element, scope)
     if session.path_exists(spark, path):
         raise FileExistsError(f"report folder already exists: {path}")
-    lines = spark.read.parquet(observations_path).select(*QUARANTINE_COLUMNS[:-1])
+    lines = archive.spread_small_table(spark, spark.read.parquet(observations_path)).select(*QUARANTINE_COLUMNS[:-1])
     stations = scan_stations(spark, stations_path)
     scoped = reports.report_input(lines, stations, element, scope)
     code = reports.element_code(element)
