@@ -141,7 +141,9 @@ def start_windowed_snowfall(
 
     Lines without a landing time cannot be placed in a window and are left out;
     lines landing later than ``delay`` behind the newest landing time seen are
-    dropped, which is what bounds the state.
+    dropped, which is what bounds the state. Spark judges a line late against the
+    watermark of the batch before, so the cut takes effect one batch after the
+    watermark moves.
     """
     landed = lines.where(F.col("ingested_at").isNotNull()).withWatermark("ingested_at", delay)
     values = monthly.monthly_values(landed, rules.SNOW, "ingested_at")

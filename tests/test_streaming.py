@@ -69,3 +69,37 @@ def test_watermarked_windows_drop_only_late_lines(spark, tmp_path):
     assert rows.columns == ["window_start", "window_end", "station_id", "year", "month", "records", "total"]
     landed = jobs.monthly_snowfall(spark, source)
     assert rows.agg(F.sum("records")).first()[0] <= landed.count()
+
+
+def test_watermark_drops_a_line_landing_too_late(spark, tmp_path):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tests import fixtures
+
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    day = lambda d: dt.datetime(2025, 3, d, 12, 0, tzinfo=dt.timezone.utc)
+    # Spark judges lateness against the watermark of the batch before, so the late
+    # line lands two batches after the on-time one.
+    deliveries = [
+        ("feed/on-time.dly", day(10), fixtures.record_line(1, 2000, 1, "SNOW", {1: 10})),
+        ("feed/later.dly", day(20), fixtures.record_line(3, 2000, 1, "SNOW", {1: 30})),
+        ("feed/too-late.dly", day(1), fixtures.record_line(2, 2000, 1, "SNOW", {1: 20})),
+        ("feed/latest.dly", day(30), fixtures.record_line(4, 2000, 1, "SNOW", {1: 40})),
+    ]
+    schema = pa.schema([("file_name", pa.string()), ("line_no", pa.int32()), ("ingested_at", pa.timestamp("us", tz="UTC")), ("line", pa.string())])
+    for k, (name, at, line) in enumerate(deliveries):
+        batch = pa.table({"file_name": [name], "line_no": [1], "ingested_at": [at], "line": [line]}, schema=schema)
+        path = os.path.join(landing, f"dly_lines-{k:03d}.parquet")
+        pq.write_table(batch, path)
+        # The file source takes files in landing order, by modification time.
+        os.utime(path, (1_700_000_000 + 60 * k, 1_700_000_000 + 60 * k))
+    out = str(tmp_path / "out")
+    stream = tables.stream_dly_lines(spark, landing, max_files_per_trigger=1)
+    streams.start_windowed_snowfall(stream, f"{out}/windows", f"{out}/cp").awaitTermination()
+    rows = {(r.station_id, r.total) for r in spark.read.parquet(f"{out}/windows").collect()}
+    assert (fixtures.station_id(1), 10) in rows
+    assert all(station != fixtures.station_id(2) for station, _ in rows)
