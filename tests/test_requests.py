@@ -106,3 +106,18 @@ def test_resume_finishes_a_stopped_batch(spark, tmp_path):
     assert _part(unfinished) == ["2000,-4", "2001,133", "2002,-9998"]
     assert _part(published) == ["2000,43", "2001,8"]
     assert ledger.completed(unfinished) and ledger.completed(published)
+
+
+def test_argument_and_column_normalisation_agree(spark):
+    from frostline.functions.text import normalise_parameter, normalise_parameter_text
+    from frostline.sources import archive as tables
+    from tests.conftest import archive
+
+    for folder in ("sf0.001", "odd"):
+        requests = tables.read_report_requests(spark, archive(folder))
+        rows = requests.select(
+            "element", "scope", normalise_parameter(F.col("element")).alias("e"), normalise_parameter(F.col("scope")).alias("s")
+        ).collect()
+        for r in rows:
+            for raw, normalised in ((r.element, r.e), (r.scope, r.s)):
+                assert (None if raw is None else normalise_parameter_text(raw)) == normalised
