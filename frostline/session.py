@@ -69,6 +69,16 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file with the given content, failing if it already exists."""
+    fs, hpath = _hadoop_path(spark, path)
+    stream = fs.create(hpath, False)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     fs, hpath = _hadoop_path(spark, path)
     if not fs.exists(hpath):
