@@ -36,6 +36,8 @@ STATE_POS, STATE_LEN = 39, 2
 
 # A fixed-width integer field: optional blanks, an optional minus, digits, optional blanks.
 INTEGER_FIELD = r"^ *-?[0-9]+ *\z"
+# A plain decimal number, such as 39.7392, -105 or .5.
+DECIMAL_FIELD = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
 # All 31 value fields of a line, each followed by '|' (see values_joined_sql).
 ALL_VALUE_FIELDS = r"^(?: *-?[0-9]+ *\|){31}\z"
 
@@ -115,14 +117,6 @@ def slot_sflag_sql(i: int, slots: str = SLOTS) -> str:
     return slot_flag_sql(i, SFLAG_OFFSET, slots)
 
 
-def value_text_sql(i: int, line: str = "line") -> str:
-    return f"substring({line}, {slot_start(i)}, {VALUE_LEN})"
-
-
-
-
-
-
 def values_joined_sql(line: str = "line") -> str:
     """The 31 five-character value fields, each followed by '|', in one regex pass."""
     span = SLOT_WIDTH * DAYS
@@ -159,7 +153,9 @@ def catalog_station_sql(line: str = "line") -> str:
 def _number_sql(pos: int, length: int, what: str, line: str) -> str:
     text = f"substring({line}, {pos}, {length})"
     message = f"concat('station catalog: {what} is not a number: ', {text})"
-    return f"coalesce(try_cast(trim({text}) AS DOUBLE), raise_error({message}))"
+    # The pattern keeps out what a cast would take besides decimals, such as NaN, Infinity or 40.5d.
+    number = f"CASE WHEN trim({text}) RLIKE {sql_literal(DECIMAL_FIELD)} THEN CAST(trim({text}) AS DOUBLE) END"
+    return f"coalesce({number}, raise_error({message}))"
 
 
 def latitude_sql(line: str = "line") -> str:

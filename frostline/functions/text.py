@@ -14,8 +14,12 @@ def normalise_parameter(text: Column) -> Column:
 
     Other characters (no-break spaces, full-width letters) stay, as does an inner blank.
     """
-    lowered = F.lower(text)
-    return F.regexp_replace(lowered, f"^{_CONTROL_AND_BLANK}+|{_CONTROL_AND_BLANK}+$", "")
+    return strip_blanks(F.lower(text))
+
+
+def strip_blanks(text: Column) -> Column:
+    """Strip leading and trailing characters at or below U+0020."""
+    return F.regexp_replace(text, f"^{_CONTROL_AND_BLANK}+|{_CONTROL_AND_BLANK}+\\z", "")
 
 
 def normalise_parameter_text(text: str) -> str:

@@ -163,7 +163,7 @@ def tmax_report_co(spark, archive_dir):
 
 
 def all_reports_one_pass(spark, archive_dir):
-    """All 20 reports in one pass; malformed lines of in-region stations go to a quarantine table."""
+    """All 20 reports in one pass; malformed lines go to a quarantine table."""
     members = scopes.station_scope_membership(_stations(spark, archive_dir))
     run = report_job.run_regional_means(spark, _lines(spark, archive_dir), members, "scope")
     return run.means.select(F.lower("element").alias("element"), "scope", "year", "value")
@@ -251,7 +251,7 @@ def write_report(spark, archive_dir):
 def snow_report_co_latest(spark, archive_dir):
     """The Colorado snow report over the latest delivered version of each record; quarantines bad input."""
     lines, stations = _lines(spark, archive_dir), _stations(spark, archive_dir)
-    _write_quarantine(spark, reports.report_input(lines, stations, "snow", "co"), "snow-co-latest")
+    _write_quarantine(spark, lines, "snow-co-latest")
     return reports.latest_climate_report(lines, stations, "snow", "co")
 
 
@@ -267,12 +267,11 @@ def records_as_of(spark, archive_dir):
 
 
 def upsert_latest_records(spark, archive_dir):
-    """Merge the delivered lines into a fresh latest-record table twice; the second merge changes nothing."""
+    """Merge the delivered lines into a fresh table of the latest version of each record."""
     table = session.new_work_folder(spark, "latest-records")
     lines = _lines(spark, archive_dir)
     _write_quarantine(spark, lines, "upsert")
     latest_table.merge_lines(spark, table, lines)
-    latest_table.merge_lines(spark, table, lines)
     return latest_table.read_latest(spark, table)
 
 
@@ -424,8 +423,9 @@ def run_report_requests(spark, archive_dir):
 
 
 def resume_report_requests(spark, archive_dir):
-    """Runs the request batch with its ledger honoured, as a restart after a stop would."""
+    """Runs the request batch, stops it after five folders and restarts it in the same store; returns each request's rows."""
     store = session.new_work_folder(spark, "report-store")
+    request_batch.run_requests(spark, archive_dir, store, resumable=True, stop_after=5)
     batch = request_batch.run_requests(spark, archive_dir, store, resumable=True)
     return batch.rows
 
@@ -489,3 +489,15 @@ def streaming_monthly_snowfall_watermarked(spark, archive_dir):
     table, checkpoint, _ = _stream_folders(spark, "stream-windowed")
     streams.start_windowed_snowfall(archive.stream_dly_lines(spark, archive_dir), table, checkpoint).awaitTermination()
     return spark.read.parquet(table)
+
+
+def report_request_status(spark, archive_dir):
+    """Runs every accepted request; per request, whether its folder was written or refused, and its report's number of lines."""
+    store = session.new_work_folder(spark, "report-store")
+    batch = request_batch.run_requests(spark, archive_dir, store)
+    requests = parameters.validate_report_requests(archive.read_report_requests(spark, archive_dir))
+    lines = batch.rows.groupBy("request_id").agg(F.count(F.lit(1)).alias("lines"))
+    return batch.status.join(requests, "request_id").join(lines, "request_id", "left").select(
+        "request_id", "element", "scope", "status", F.coalesce("lines", F.lit(0)).alias("lines")
+    )
+

@@ -1,29 +1,35 @@
 """A persistent table holding only the latest version of each station-month-element record.
 
-The table is a folder of numbered snapshots (``v000001``, ``v000002``, ...). A
-merge reads the newest committed snapshot, adds the candidates from the new
-lines, keeps the latest version per key with one aggregation, and commits the
-result as the next snapshot. Readers always see a complete snapshot; a merge
-that stops part-way leaves an uncommitted folder that readers ignore, and
-merging the same lines again yields the same rows.
+Records are dealt into buckets by a hash of their key. A merge rewrites only the
+buckets that the new lines touch, into a folder of its own (``v000001``,
+``v000002``, ...), and then writes a manifest that says in which folder each
+bucket's newest content lies. The manifest commits the merge: readers always see
+a complete table, a merge that stops part-way leaves a folder that readers
+ignore, and merging the same lines again yields the same rows.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from frostline import session
 from frostline.operators import versions
 
 COLUMNS = ("station_id", "year", "month", "element", "file_name", "line_no", "ingested_at", "line")
-COMMITTED = "_SUCCESS"
+KEY = ("station_id", "year", "month", "element")
+MANIFEST = "_manifest"
+# Fixed for a table's lifetime; a merge reads and writes this fraction of it at least.
+BUCKETS = 16
 
 
 def snapshots(spark: SparkSession, table: str) -> list[int]:
-    """Numbers of the committed snapshots of ``table``, oldest first."""
+    """Numbers of the committed merges of ``table``, oldest first."""
     found = []
     for name in session.list_names(spark, table):
-        if name.startswith("v") and name[1:].isdigit() and session.path_exists(spark, f"{table}/{name}/{COMMITTED}"):
+        if name.startswith("v") and name[1:].isdigit() and session.path_exists(spark, f"{table}/{name}/{MANIFEST}"):
             found.append(int(name[1:]))
     return sorted(found)
 
@@ -32,26 +38,36 @@ def snapshot_path(table: str, number: int) -> str:
     return f"{table}/v{number:06d}"
 
 
-def read_latest(spark: SparkSession, table: str) -> DataFrame | None:
+def bucket_folders(spark: SparkSession, table: str) -> dict[int, str]:
+    """Folder of each bucket's newest content; empty before the first merge."""
     committed = snapshots(spark, table)
     if not committed:
-        return None
-    return spark.read.parquet(snapshot_path(table, committed[-1])).select(*COLUMNS)
+        return {}
+    places = json.loads(session.read_marker(spark, f"{snapshot_path(table, committed[-1])}/{MANIFEST}"))
+    return {int(bucket): f"{snapshot_path(table, number)}/bucket={bucket}" for bucket, number in places.items()}
 
 
-def merge_candidates(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    candidates = incoming.select(*COLUMNS) if current is None else current.unionByName(incoming.select(*COLUMNS))
-    return versions.pick_latest(candidates, payload=("line",)).select(*COLUMNS)
+def read_latest(spark: SparkSession, table: str) -> DataFrame | None:
+    folders = bucket_folders(spark, table)
+    return spark.read.parquet(*folders.values()).select(*COLUMNS) if folders else None
 
 
 def merge_lines(spark: SparkSession, table: str, lines: DataFrame) -> str:
-    """Merge delivered lines into ``table`` and commit a new snapshot; returns its path."""
-    incoming = versions.latest_records(lines)
-    committed = snapshots(spark, table)
-    current = read_latest(spark, table)
+    """Merge delivered lines into ``table``; returns the folder with the buckets that changed."""
+    bucket = F.pmod(F.xxhash64(*KEY), F.lit(BUCKETS)).cast("int").alias("bucket")
+    incoming = session.materialize(spark, versions.latest_records(lines).select(*COLUMNS, bucket), "incoming-records")
+    touched = sorted(row.bucket for row in incoming.select("bucket").distinct().collect())
+    folders, committed = bucket_folders(spark, table), snapshots(spark, table)
     number = (committed[-1] if committed else 0) + 1
     while session.path_exists(spark, snapshot_path(table, number)):
         number += 1
     path = snapshot_path(table, number)
-    merge_candidates(current, incoming).write.parquet(path)
+    candidates = incoming.select(*COLUMNS)
+    current = [folders[b] for b in touched if b in folders]
+    if current:
+        candidates = candidates.unionByName(spark.read.parquet(*current).select(*COLUMNS))
+    merged = versions.pick_latest(candidates, payload=("line",)).select(*COLUMNS, bucket)
+    merged.write.partitionBy("bucket").parquet(path)
+    places = {b: int(folder.rsplit("/", 2)[1][1:]) for b, folder in folders.items()} | {b: number for b in touched}
+    session.write_marker(spark, f"{path}/{MANIFEST}", json.dumps(places))
     return path

@@ -1,11 +1,10 @@
 """A report run: validate, read, set malformed lines aside, compute, write, count.
 
-The run reads its input once. One aggregation produces both the yearly sums
-and the quarantine: a well-formed line contributes to its year's sum and
-count, a malformed one becomes its own group (carrying its delivery columns and
-reason, with the number of identical copies). The small result is stored in the
-shared folder; the report file, the line count and the quarantine table are all
-read from it.
+Every malformed line of the input goes to the quarantine table, whatever its
+element or station: a line that lost or gained a character shows neither where
+it belongs. The report itself decodes only the lines of its element and region;
+a malformed one among them adds nothing. The small result is stored in the
+shared folder, and the report file and its line count are made from it.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from frostline import session
 from frostline.functions import layout, rules
 from frostline.operators import joins, monthly, reports
 from frostline.plans.parameters import validate_parameters
-from frostline.sources import archive, observations, report_files
+from frostline.sources import observations, report_files
 from frostline.sources.stations import scan_stations
 
 QUARANTINE_COLUMNS = ("file_name", "line_no", "ingested_at", "line", "reason")
@@ -37,45 +36,24 @@ class ReportRun:
     quarantine: DataFrame
 
 
-def _bad_struct() -> F.Column:
-    return F.struct(*[F.col(c) for c in QUARANTINE_COLUMNS])
+def yearly_sums(lines: DataFrame, element_code: str) -> DataFrame:
+    """``year, total, n`` over well-formed lines; malformed ones are decoded too, but counted nowhere.
 
-
-def yearly_sums_with_quarantine(lines: DataFrame, element_code: str, *keys: str) -> DataFrame:
-    """One aggregation giving per-key yearly ``total, n`` for good lines and a group per malformed line.
-
-    ``lines`` carries delivery columns, ``line`` and any ``keys``. Rows with
-    ``bad`` null are sums; the others are malformed lines with their number of
-    copies in ``n``.
+    Carrying the reason as a value keeps the validation above the region join,
+    where a filter would be pushed below it and run on every line.
     """
-    delivery = QUARANTINE_COLUMNS[:-1]
-    cut = lines.selectExpr(
-        *keys, *delivery, f"{layout.reason_sql()} AS reason", f"{layout.year_sql()} AS year",
-        f"{layout.slots_sql()} AS {layout.SLOTS}",
-    )
-    tagged = cut.selectExpr(*keys, *delivery, "reason", "year", *layout.slot_columns())
-    valued = rules.with_monthly_value(tagged, element_code, *keys, *QUARANTINE_COLUMNS, "year")
+    cut = lines.selectExpr(f"{layout.reason_sql()} AS reason", f"{layout.year_sql()} AS year", f"{layout.slots_sql()} AS {layout.SLOTS}")
+    valued = rules.with_monthly_value(cut.selectExpr("reason", "year", *layout.slot_columns()), element_code, "reason", "year")
     good = F.col("reason").isNull()
-    staged = valued.select(
-        *[F.when(good, F.col(k)).alias(k) for k in keys],
-        F.when(good, F.col("year")).alias("year"),
-        F.when(good, F.col("value")).otherwise(F.lit(0).cast("long")).alias("value"),
-        F.when(~good, _bad_struct()).alias("bad"),
-    )
-    return staged.groupBy(*keys, "year", "bad").agg(
-        F.sum("value").cast("long").alias("total"), F.count(F.lit(1)).alias("n")
+    return valued.groupBy(F.when(good, F.col("year")).alias("year")).agg(
+        F.sum(F.when(good, F.col("value"))).cast("long").alias("total"), F.count(F.lit(1)).alias("n")
     )
 
 
-def split_sums(stored: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
-    """The report rows and the quarantined lines (copies restored) of a stored summary."""
-    report = stored.where(F.col("bad").isNull()).select(
-        *keys, "year", rules.trunc_div(F.col("total"), F.col("n")).alias("value")
-    )
-    quarantine = stored.where(F.col("bad").isNotNull()).select(
-        F.explode(F.array_repeat(F.col("bad"), F.col("n").cast("int"))).alias("bad")
-    ).select("bad.*")
-    return report, quarantine
+def set_aside(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
+    """Write every malformed line with its reason to a quarantine table and return it."""
+    observations.malformed_lines(lines.select(*QUARANTINE_COLUMNS[:-1])).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def run_climate_report(
@@ -86,12 +64,14 @@ def run_climate_report(
     element: str,
     scope: str,
     quarantine_path: str | None = None,
+    text: bool = False,
 ) -> ReportRun:
     """Run one report end to end and write it under ``<out_dir>/<element>/<scope>``.
 
     Element and scope are trimmed, lower-cased and checked before anything is
-    read. Malformed lines among the report's input are written to the
-    quarantine table. The report is written in full under ``<out_dir>/_staging``
+    read. With ``text``, both inputs are plain text files as the archive is
+    downloaded, else Parquet tables. All malformed lines are written to the
+    quarantine table, by default in a fresh folder that the result names. The report is written in full under ``<out_dir>/_staging``
     and renamed into place in one step, so its folder is either absent or
     complete. The run fails, leaving the folder as it was, when the folder
     already exists.
@@ -100,56 +80,43 @@ def run_climate_report(
     path = report_files.report_folder(out_dir, element, scope)
     if session.path_exists(spark, path):
         raise FileExistsError(f"report folder already exists: {path}")
-    lines = archive.spread_small_table(spark, spark.read.parquet(observations_path)).select(*QUARANTINE_COLUMNS[:-1])
-    stations = scan_stations(spark, stations_path)
-    scoped = reports.report_input(lines, stations, element, scope)
-    code = reports.element_code(element)
-    stored = session.materialize(
-        spark, yearly_sums_with_quarantine(scoped, code), f"report-{element}-{scope}"
-    )
-    report, quarantine = split_sums(stored)
+    lines = observations.read_lines(spark, observations_path, text)
+    stations = scan_stations(spark, stations_path, text)
     quarantine_path = quarantine_path or session.new_work_folder(spark, f"quarantine-{element}-{scope}")
-    quarantine.write.parquet(quarantine_path)
+    quarantine = set_aside(spark, lines, quarantine_path)
+    scoped = reports.report_input(lines.select("line"), stations, element, scope)
+    stored = session.materialize(spark, yearly_sums(scoped, reports.element_code(element)), f"report-{element}-{scope}")
+    report = stored.where(F.col("year").isNotNull()).select("year", rules.trunc_div(F.col("total"), F.col("n")).alias("value"))
     staged = f"{out_dir.rstrip('/')}/_staging/{element}-{scope}-{uuid.uuid4().hex}"
     report_files.write_report_lines(report, staged)
     if not session.publish(spark, staged, path):
         raise FileExistsError(f"report folder appeared while the run wrote it: {path}")
     written = spark.read.text(path).count()
-    return ReportRun(element, scope, path, quarantine_path, written, report, spark.read.parquet(quarantine_path))
+    return ReportRun(element, scope, path, quarantine_path, written, report, quarantine)
 
 
 @dataclass
 class RegionalRun:
-    """Stored result of a one-pass regional run: the means and the quarantined input lines."""
+    """Stored result of a regional run: the means and the quarantined lines of the input."""
 
     means: DataFrame
     quarantine: DataFrame
 
 
 def _regional_summary(lines: DataFrame, regions: DataFrame, region: str, elements: tuple[str, ...], by: tuple[str, ...]) -> DataFrame:
-    delivery = QUARANTINE_COLUMNS[:-1]
     listed = (
-        monthly.filter_elements(lines.select(*delivery), elements)
+        monthly.filter_elements(lines.select("line"), elements)
         .withColumn("station_id", layout.station_id())
         .join(F.broadcast(regions), "station_id")
         .drop("station_id")
     )
     header = [f"{layout.element_sql()} AS element", f"{layout.year_sql()} AS year", f"{layout.month_sql()} AS month"]
-    cut = listed.selectExpr(
-        *delivery, "_regions", f"{layout.reason_sql()} AS reason", *header, f"{layout.slots_sql()} AS {layout.SLOTS}"
-    )
-    tagged = cut.selectExpr(*delivery, "_regions", "reason", "element", "year", "month", *layout.slot_columns())
-    valued = rules.with_monthly_value_any(tagged, "element", *QUARANTINE_COLUMNS, "_regions", "element", "year", "month")
-    good = F.col("reason").isNull()
-    nothing = F.array(F.lit(None).cast("string"))
-    staged = valued.select(
-        F.explode(F.when(good, F.col("_regions")).otherwise(nothing)).alias(region),
-        F.when(good, F.col("element")).alias("element"),
-        *[F.when(good, F.col(k)).alias(k) for k in by],
-        F.when(good, F.col("value")).otherwise(F.lit(0).cast("long")).alias("value"),
-        F.when(~good, _bad_struct()).alias("bad"),
-    )
-    return staged.groupBy(region, "element", *by, "bad").agg(
+    cut = listed.selectExpr("_regions", f"{layout.reason_sql()} AS reason", *header, f"{layout.slots_sql()} AS {layout.SLOTS}")
+    tagged = cut.selectExpr("_regions", "reason", "element", "year", "month", *layout.slot_columns())
+    valued = rules.with_monthly_value_any(tagged, "element", "reason", "_regions", "element", "year", "month")
+    # A malformed line belongs to no region.
+    good = F.when(F.col("reason").isNull(), F.col("_regions"))
+    return valued.select(F.explode(good).alias(region), "element", *by, "value").groupBy(region, "element", *by).agg(
         F.sum("value").cast("long").alias("total"), F.count(F.lit(1)).alias("n")
     )
 
@@ -163,29 +130,18 @@ def run_regional_means(
     by: tuple[str, ...] = ("year",),
     limit: int = joins.BROADCAST_ROW_LIMIT,
 ) -> RegionalRun:
-    """Regional means and the quarantine of their input in one pass over the lines, stored in the shared folder.
+    """Regional means, stored in the shared folder, and the quarantine of every malformed line.
 
-    Each in-region line of the elements is read and validated once: a good line
-    adds its monthly value to every region of its station, a malformed one forms
-    its own group with its number of copies. Beyond the broadcast limit the
-    means and the quarantine are computed by two shuffle-joined passes instead.
+    Each line of the elements in a region is decoded once and counted for every
+    region of its station. Beyond the broadcast limit the means come from a
+    shuffle join instead.
     """
+    quarantine = set_aside(spark, lines, session.new_work_folder(spark, "regional-quarantine"))
     members = membership.select("station_id", region).distinct()
     regions = members.groupBy("station_id").agg(F.collect_set(region).alias("_regions"))
     if joins.fits_broadcast(regions, limit):
         stored = session.materialize(spark, _regional_summary(lines, regions, region, elements, by), "regional")
-        means = stored.where(F.col("bad").isNull()).select(
-            region, "element", *by, F.col("n").alias("records"), rules.trunc_div(F.col("total"), F.col("n")).alias("value")
-        )
-        bad = stored.where(F.col("bad").isNotNull()).select(
-            F.explode(F.array_repeat(F.col("bad"), F.col("n").cast("int"))).alias("bad")
-        ).select("bad.*")
-        quarantine_path = session.new_work_folder(spark, "regional-quarantine")
-        bad.write.parquet(quarantine_path)
-        return RegionalRun(means, spark.read.parquet(quarantine_path))
-    means = session.materialize(spark, reports.regional_means(lines, members, region, elements, by, limit), "regional")
-    scoped = reports.scope_observations(monthly.filter_elements(lines, elements), members)
-    quarantine = session.materialize(
-        spark, observations.malformed_lines(scoped.select(*QUARANTINE_COLUMNS[:-1])), "regional-quarantine"
-    )
+        means = stored.select(region, "element", *by, F.col("n").alias("records"), rules.trunc_div(F.col("total"), F.col("n")).alias("value"))
+    else:
+        means = session.materialize(spark, reports.regional_means(lines, members, region, elements, by, limit), "regional")
     return RegionalRun(means, quarantine)

@@ -6,16 +6,17 @@ asked for are computed together in one pass over the lines and stored in the
 shared folder. Each accepted request then gets its report's rows; each
 requested folder ``<store>/<out_path>/<element>/<scope>`` is written once. A
 folder that already exists is left untouched and its request is recorded as
-failed.
+refused.
 
 Each report is written in full into a staging folder under ``<store>/_ledger``
-and then renamed into place in one step, so a report folder is either absent
-or complete: a stop can leave only an unfinished staging folder, which readers
-never see. The ledger records, per folder, that the batch claimed it (before
+and then renamed into place. The ledger records, per folder, that the batch claimed it (before
 staging) and that it published it. With ``resumable=True`` a restarted batch
-honours the ledger of the stopped one: published folders are kept, claimed
-ones are staged and published afresh, and folders the batch did not create are
-never touched. Nothing is deleted.
+reads the ledger of the stopped one before any data: published folders are kept
+and their reports read back, so only what is missing is computed. A claimed
+folder that was not recorded as published is compared with its report; if it is
+incomplete, as a stop can leave it where a rename copies file by file, it is
+moved aside into the ledger and published afresh. Folders the batch did not
+create are never touched, and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -29,13 +30,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline import session
+from frostline.functions.text import strip_blanks
 from frostline.operators import reports, scopes
 from frostline.plans.report_job import run_regional_means
 from frostline.plans.parameters import validate_report_requests
 from frostline.sources import archive, report_files
 from frostline.sources.stations import parse_stations
 
-WRITTEN, KEPT, FAILED = "written", "kept", "failed"
+WRITTEN, KEPT, REFUSED = "written", "kept", "refused"
 STATUS_SCHEMA = "request_id BIGINT, folder STRING, status STRING"
 
 
@@ -78,6 +80,9 @@ class Ledger:
         if not self.completed(folder):
             session.write_marker(self.spark, self._marker(folder, "done"), folder)
 
+    def incomplete(self, folder: str) -> str:
+        return f"{self.root}/incomplete/{_ledger_key(folder)}-{uuid.uuid4().hex}"
+
     def staging(self, folder: str) -> str:
         return f"{self.root}/staging/{_ledger_key(folder)}-{uuid.uuid4().hex}"
 
@@ -88,7 +93,7 @@ def _accepted_requests(spark: SparkSession, archive_dir: str) -> DataFrame:
     return (
         checked.join(requests.select("request_id", "out_path", "requested_at"), "request_id")
         .where(F.col("accepted"))
-        .select("request_id", "element", "scope", "out_path", "requested_at")
+        .select("request_id", "element", "scope", strip_blanks(F.col("out_path")).alias("out_path"), "requested_at")
     )
 
 
@@ -106,57 +111,69 @@ def compute_reports(spark: SparkSession, archive_dir: str, pairs: list[tuple[str
     )
 
 
+def _same_report(spark: SparkSession, folder: str, report: DataFrame) -> bool:
+    """Whether a folder holds exactly the report's lines; a report has one row per year."""
+    written = sorted(row.value for row in spark.read.text(folder).collect())
+    return written == sorted(f"{row.year},{row.value}" for row in report.collect())
+
+
 def run_requests(
-    spark: SparkSession, archive_dir: str, store: str, resumable: bool = False, parallel_writes: int = 8
+    spark: SparkSession, archive_dir: str, store: str, resumable: bool = False, parallel_writes: int = 8,
+    stop_after: int | None = None,
 ) -> RequestBatch:
+    """Run the accepted requests of the archive folder; ``stop_after`` ends the batch after so many new folders."""
     accepted = _accepted_requests(spark, archive_dir)
     targets = accepted.orderBy("requested_at", "request_id").collect()
-    pairs = sorted({(t.element, t.scope) for t in targets})
-    if pairs:
-        stored = compute_reports(spark, archive_dir, pairs)
-    else:
-        stored = spark.createDataFrame([], "element STRING, scope STRING, year INT, value BIGINT")
-
     ledger = Ledger(spark, store)
     status: list[tuple[int, str, str]] = []
-    to_write: dict[str, tuple[str, str] | None] = {}
+    pending: dict[str, tuple[str, str]] = {}
+    kept: dict[tuple[str, str], str] = {}
+    seen: set[str] = set()
     for t in targets:
-        folder = resolve_folder(store, t.out_path, t.element, t.scope)
-        if folder in to_write:
-            status.append((t.request_id, folder, FAILED))
-            continue
-        ours = resumable and (ledger.completed(folder) or ledger.claimed(folder))
+        folder, pair = resolve_folder(store, t.out_path, t.element, t.scope), (t.element, t.scope)
         exists = session.path_exists(spark, folder)
-        if ours and exists:
-            # Published by the stopped run: a folder only appears through the final rename.
-            ledger.complete(folder)
-            status.append((t.request_id, folder, KEPT))
-            to_write[folder] = None
-            continue
-        if exists:
-            status.append((t.request_id, folder, FAILED))
-            continue
-        to_write[folder] = (t.element, t.scope)
-        status.append((t.request_id, folder, WRITTEN))
-
-    def write(item):
+        if folder in seen:
+            outcome = REFUSED
+        elif resumable and exists and ledger.completed(folder):
+            outcome, kept[pair] = KEPT, folder
+        elif exists and not (resumable and ledger.claimed(folder)):
+            outcome = REFUSED
+        else:
+            outcome, pending[folder] = WRITTEN, pair
+        seen.add(folder)
+        status.append((t.request_id, folder, outcome))
+
+    stored = spark.createDataFrame([], "element STRING, scope STRING, year INT, value BIGINT")
+    missing = sorted({(t.element, t.scope) for t in targets} - set(kept))
+    if missing:
+        stored = compute_reports(spark, archive_dir, missing)
+    for (element, scope), folder in kept.items():
+        report = report_files.read_report(spark, folder)
+        stored = stored.unionByName(report.select(F.lit(element).alias("element"), F.lit(scope).alias("scope"), "year", "value"))
+
+    def write(item) -> str | None:
+        """Publish one folder; returns it when it turns out complete already."""
         folder, (element, scope) = item
+        report = stored.where((F.col("element") == element) & (F.col("scope") == scope)).select("year", "value")
         if not ledger.claimed(folder):
             ledger.claim(folder)
+        elif session.path_exists(spark, folder):
+            if _same_report(spark, folder, report):
+                ledger.complete(folder)
+                return folder
+            session.publish(spark, folder, ledger.incomplete(folder))
         staged = ledger.staging(folder)
-        report = stored.where((F.col("element") == element) & (F.col("scope") == scope)).select("year", "value")
         report_files.write_report_lines(report, staged)
         if not session.publish(spark, staged, folder):
             raise FileExistsError(f"report folder appeared while the batch ran: {folder}")
         ledger.complete(folder)
+        return None
 
-    pending = [(f, p) for f, p in to_write.items() if p is not None]
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
-        list(pool.map(write, pending))
-
-    status_frame = spark.createDataFrame(status, STATUS_SCHEMA)
+        complete = set(pool.map(write, list(pending.items())[:stop_after]))
+    status = [(request, folder, KEPT if outcome == WRITTEN and folder in complete else outcome) for request, folder, outcome in status]
     status_path = session.new_work_folder(spark, "request-status")
-    status_frame.write.parquet(status_path)
+    spark.createDataFrame(status, STATUS_SCHEMA).write.parquet(status_path)
     rows = accepted.select("request_id", "element", "scope").join(stored, ["element", "scope"]).select(
         "request_id", "year", "value"
     )

@@ -50,13 +50,22 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def publish(spark: SparkSession, staged: str, target: str) -> bool:
-    """Move a fully written folder to ``target`` in one rename; False when ``target`` already exists."""
+    """Move a fully written folder to ``target`` in one rename; False when ``target`` already exists.
+
+    Some stores move a folder into a target that appeared in the meantime; it is then taken out again.
+    """
     fs, source = _hadoop_path(spark, staged)
     _, destination = _hadoop_path(spark, target)
     if fs.exists(destination):
         return False
     fs.mkdirs(destination.getParent())
-    return bool(fs.rename(source, destination))
+    if not fs.rename(source, destination):
+        return False
+    _, inside = _hadoop_path(spark, f"{target}/{source.getName()}")
+    if fs.exists(inside):
+        fs.rename(inside, source)
+        return False
+    return True
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:

@@ -27,31 +27,8 @@ def read_station_lines(spark: SparkSession, archive_dir: str) -> DataFrame:
     return read_table(spark, archive_dir, STATION_LINES)
 
 
-# Below this size a table is spread over all cores right after the scan (see spread_small_table).
-SMALL_TABLE_BYTES = 256 * 1024 * 1024
-
-
-def estimated_bytes(frame: DataFrame) -> int:
-    """Catalyst's size estimate of a frame (for a plain scan, the size of its files)."""
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size if isinstance(size, int) else size.longValue())
-
-
-def spread_small_table(spark: SparkSession, frame: DataFrame, limit: int = SMALL_TABLE_BYTES) -> DataFrame:
-    """Spread a small table round-robin over the cores before decoding.
-
-    A Parquet scan splits at row-group boundaries, so a small table written as
-    one row group is read, and its lines decoded, by a single task. Below
-    ``limit`` the round-robin shuffle costs less than that serial decode; large
-    tables scan in many splits already and are returned unchanged.
-    """
-    if estimated_bytes(frame) < limit:
-        return frame.repartition(spark.sparkContext.defaultParallelism)
-    return frame
-
-
 def read_dly_lines(spark: SparkSession, archive_dir: str) -> DataFrame:
-    return spread_small_table(spark, read_table(spark, archive_dir, DLY_LINES))
+    return read_table(spark, archive_dir, DLY_LINES)
 
 
 def read_report_requests(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -59,8 +36,9 @@ def read_report_requests(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def stream_dly_lines(spark: SparkSession, archive_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """``dly_lines`` as a stream: every Parquet file of that table landing in the folder."""
-    reader = spark.readStream.schema(DLY_LINES_SCHEMA).option("pathGlobFilter", f"{DLY_LINES}*.parquet")
+    """``dly_lines`` as a stream, whether the table is one file or a folder into which files land."""
+    reader = spark.readStream.schema(DLY_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(archive_dir)
+    # A stream's path must be a folder or a pattern; this pattern matches the table's own name only.
+    return reader.parquet(f"{archive_dir.rstrip('/')}/{DLY_LINES}[.]parquet")

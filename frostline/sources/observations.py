@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions import layout
@@ -14,6 +14,19 @@ def _delivery(frame: DataFrame) -> list[str]:
     return [c for c in DELIVERY_COLUMNS if c in frame.columns]
 
 
+def read_lines(spark: SparkSession, path: str, text: bool = False) -> DataFrame:
+    """Delivered record lines with their delivery columns, from a Parquet table or, with ``text``, plain text files.
+
+    A text file gives its path as ``file_name``; its line numbers and landing times are unknown.
+    """
+    if not text:
+        return spark.read.parquet(path).select(*DELIVERY_COLUMNS, "line")
+    return spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("int").alias("line_no"),
+        F.lit(None).cast("timestamp").alias("ingested_at"), F.col("value").alias("line"),
+    )
+
+
 def scan_observations(lines: DataFrame) -> DataFrame:
     """Extract the raw record header; nothing is trimmed, parsed or rejected.
 

@@ -22,10 +22,7 @@ def parse_stations(station_lines: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
-def scan_stations(spark: SparkSession, path: str) -> DataFrame:
-    """Read a catalog table (Parquet with a ``line`` column) or a folder of catalog text files."""
-    if path.endswith(".parquet"):
-        frame = spark.read.parquet(path).select("line")
-    else:
-        frame = spark.read.text(path).withColumnRenamed("value", "line")
+def scan_stations(spark: SparkSession, path: str, text: bool = False) -> DataFrame:
+    """Read a catalog: a Parquet table with a ``line`` column or, with ``text``, plain text files."""
+    frame = spark.read.text(path).withColumnRenamed("value", "line") if text else spark.read.parquet(path).select("line")
     return parse_stations(frame)

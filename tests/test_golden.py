@@ -125,6 +125,8 @@ def test_malformed_lines_are_skipped_or_quarantined(spark, tmp_path):
         ("archive/s01/a.dly", 1, None, bad_value),
         ("archive/s01/b.dly", 1, None, good.rstrip()),
         ("archive/s01/c.dly", 1, None, out_of_scope[:21] + "  abc" + out_of_scope[26:]),
+        # A byte-order mark shifts every field by one character.
+        ("archive/s01/d.dly", 1, None, "\ufeff" + good),
     ]
     folder = fixtures.write_archive(spark, str(tmp_path / "bad"), extra_lines=extra)
     run = report_job.run_climate_report(
@@ -133,7 +135,9 @@ def test_malformed_lines_are_skipped_or_quarantined(spark, tmp_path):
     )
     assert sorted(tuple(r) for r in run.report.collect()) == fixtures.EXPECTED_REPORTS[("snow", "co")]
     reasons = sorted((r.file_name, r.reason) for r in run.quarantine.collect())
-    assert reasons == [("archive/s01/a.dly", "bad_value"), ("archive/s01/b.dly", "short")]
+    assert reasons == [
+        ("archive/s01/a.dly", "bad_value"), ("archive/s01/b.dly", "short"), ("archive/s01/c.dly", "bad_value"), ("archive/s01/d.dly", "bad_value"),
+    ]
 
 
 def test_reason_order_and_blank_rules(spark):
@@ -188,3 +192,19 @@ def test_report_file_round_trip(spark, golden, tmp_path):
     report = reports.climate_report(_lines(spark, golden), _stations(spark, golden), "tavg", "gp")
     path = report_files.write_report(report, str(tmp_path / "out"), "tavg", "gp")
     assert sorted(tuple(r) for r in report_files.read_report(spark, path).collect()) == fixtures.EXPECTED_REPORTS[("tavg", "gp")]
+
+
+def test_text_files_give_the_same_report_as_tables(spark, golden, tmp_path):
+    tables.read_table(spark, golden, "dly_lines").select("line").write.text(str(tmp_path / "lines"))
+    tables.read_table(spark, golden, "station_lines").select("line").write.text(str(tmp_path / "catalog"))
+    run = report_job.run_climate_report(
+        spark, str(tmp_path / "lines"), str(tmp_path / "catalog"), str(tmp_path / "out"), "snow", "co", text=True
+    )
+    assert sorted(tuple(r) for r in run.report.collect()) == fixtures.EXPECTED_REPORTS[("snow", "co")]
+
+
+@pytest.mark.parametrize("text", ["NaN", "Infinity", "40.5d", "4e1", ""])
+def test_coordinates_must_be_plain_decimals(spark, text):
+    line = f"USC00000001 {text:>8} -105.0000 1500.0 CO"
+    with pytest.raises(Exception, match="latitude is not a number"):
+        parse_stations(spark.createDataFrame([(line,)], "line string")).collect()

@@ -37,16 +37,14 @@ def test_regional_means_fallback(spark):
     assert _sorted(shuffled) == _sorted(broadcast)
 
 
-def test_one_pass_regional_run_quarantines_its_input(spark):
-    from frostline.operators import monthly
+def test_one_pass_regional_run_quarantines_every_malformed_line(spark):
     from frostline.plans import report_job
     from frostline.sources import observations
 
     lines, stations = _inputs(spark)
     members = scopes.station_scope_membership(stations)
-    scoped = reports.scope_observations(monthly.filter_elements(lines, ("SNOW", "TAVG", "TMIN", "TMAX")), members)
-    expected = _sorted(observations.malformed_lines(scoped.select("file_name", "line_no", "ingested_at", "line")))
-    assert expected, "the odd archive has malformed in-region lines"
+    expected = _sorted(observations.malformed_lines(lines.select("file_name", "line_no", "ingested_at", "line")))
+    assert any(row[3] and row[3].startswith("\ufeff") for row in expected), "the odd archive has shifted lines"
     broadcast = report_job.run_regional_means(spark, lines, members, "scope")
     shuffled = report_job.run_regional_means(spark, lines, members, "scope", limit=0)
     assert _sorted(broadcast.quarantine) == expected == _sorted(shuffled.quarantine)

@@ -28,13 +28,14 @@ def _part(folder):
 
 
 def test_parameter_normalisation(spark):
-    typed = [(1, " SNOW\t", "Co\n"), (2, "tavg ", "fr"), (3, "s n o w", "co"), (4, None, "co"), (5, "TAVG", "ｃｏ")]
+    typed = [(1, " SNOW\t", "Co\n"), (2, "tavg ", "fr"), (3, "s n o w", "co"), (4, None, "co"), (5, "TAVG", "ｃｏ"), (6, "snow \u2028", "co")]
     frame = spark.createDataFrame(typed, "request_id BIGINT, element STRING, scope STRING").withColumn(
         "out_path", F.lit("/x")
     )
     got = {r.request_id: (r.element, r.scope, r.accepted) for r in parameters.validate_report_requests(frame).collect()}
     assert got[1] == ("snow", "co", True)
     assert got[2] == ("tavg ", "fr", False)
+    assert got[6] == ("snow \u2028", "co", False)
     assert got[3][2] is False and got[4] == (None, "co", False) and got[5][2] is False
 
 
@@ -57,7 +58,7 @@ def test_batch_writes_each_folder_once(spark, tmp_path):
         [(1, 2000, 13), (1, 2001, 89), (2, 2000, 13), (2, 2001, 89), (3, 2000, -1), (3, 2002, -9998)]
     )
     status = {r.request_id: r.status for r in batch.status.collect()}
-    assert status == {1: "written", 2: "failed", 3: "written"}
+    assert status == {1: "written", 2: "refused", 3: "written"}
     assert _part(os.path.join(store, "runs/a/snow/co")) == ["2000,13", "2001,89"]
     assert _part(os.path.join(store, "runs/b/tavg/gp")) == ["2000,-1", "2002,-9998"]
 
@@ -71,7 +72,7 @@ def test_existing_folder_is_left_alone(spark, tmp_path):
     target.mkdir(parents=True)
     (target / "mine.txt").write_text("keep")
     batch = request_batch.run_requests(spark, folder, str(store), resumable=True)
-    assert {r.request_id: r.status for r in batch.status.collect()} == {1: "failed"}
+    assert {r.request_id: r.status for r in batch.status.collect()} == {1: "refused"}
     assert os.listdir(target) == ["mine.txt"]
 
 
@@ -97,11 +98,19 @@ def test_resume_finishes_a_stopped_batch(spark, tmp_path):
     published = os.path.join(store, "runs/a/snow/gp")
     os.remove(ledger._marker(published, "done").replace("file:", ""))
 
+    # Where a rename copies file by file, it can also leave part of a report.
+    rows.append((4, "snow", "co", "/runs/partial", t))
+    partial = os.path.join(store, "runs/partial/snow/co")
+    ledger.claim(partial)
+    os.makedirs(partial)
+    open(os.path.join(partial, "part-00000.txt"), "w").write("2000,")
+
     _requests(spark, folder, rows)
     again = request_batch.run_requests(spark, folder, store, resumable=True)
     uninterrupted = request_batch.run_requests(spark, folder, str(tmp_path / "fresh"), resumable=True)
     assert sorted(tuple(r) for r in again.rows.collect()) == sorted(tuple(r) for r in uninterrupted.rows.collect())
-    assert {r.request_id: r.status for r in again.status.collect()} == {1: "kept", 2: "written", 3: "kept"}
+    assert {r.request_id: r.status for r in again.status.collect()} == {1: "kept", 2: "written", 3: "kept", 4: "written"}
+    assert _part(partial) == ["2000,13", "2001,89"]
     assert os.path.getmtime(complete) == stamp
     assert _part(unfinished) == ["2000,-4", "2001,133", "2002,-9998"]
     assert _part(published) == ["2000,43", "2001,8"]

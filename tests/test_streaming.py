@@ -22,7 +22,7 @@ def _land(spark, source, landing, parts):
 
     def land(k):
         start, stop = rows * k // parts, rows * (k + 1) // parts
-        pq.write_table(table.slice(start, stop - start), os.path.join(landing, f"dly_lines-{k:03d}.parquet"))
+        pq.write_table(table.slice(start, stop - start), os.path.join(landing, f"dly_lines.parquet/part-{k:03d}.parquet"))
 
     return land
 
@@ -40,7 +40,7 @@ def _rows(frame):
 def test_restarted_streams_equal_batch(spark, tmp_path):
     source = archive("odd")
     landing = str(tmp_path / "landing")
-    os.makedirs(landing)
+    os.makedirs(f"{landing}/dly_lines.parquet")
     land = _land(spark, source, landing, 3)
     stations = parse_stations(tables.read_station_lines(spark, source))
     out = str(tmp_path / "out")
@@ -63,6 +63,19 @@ def test_restarted_streams_equal_batch(spark, tmp_path):
     assert _rows(streams.read_ingest_counts(spark, f"{out}/counts")) == _rows(jobs.streaming_ingest_counts_by_day(spark, source))
 
 
+def test_streams_read_a_table_stored_as_one_file_or_as_a_folder(spark, tmp_path):
+    one = archive("sf0.001")
+    folder = str(tmp_path / "folder")
+    for name in ("station_lines", "report_requests"):
+        tables.read_table(spark, one, name).write.parquet(f"{folder}/{name}.parquet")
+    tables.read_table(spark, one, "dly_lines").repartition(3).write.parquet(f"{folder}/dly_lines.parquet")
+    # A neighbour whose name starts alike is another table.
+    tables.read_table(spark, one, "dly_lines").write.parquet(f"{folder}/dly_lines_old.parquet")
+    for job in (jobs.streaming_ingest_counts_by_day, jobs.streaming_snow_report_co):
+        rows = _rows(job(spark, one))
+        assert rows and rows == _rows(job(spark, folder))
+
+
 def test_watermarked_windows_drop_only_late_lines(spark, tmp_path):
     source = archive("sf0.001")
     rows = jobs.streaming_monthly_snowfall_watermarked(spark, source)
@@ -80,7 +93,7 @@ def test_watermark_drops_a_line_landing_too_late(spark, tmp_path):
     from tests import fixtures
 
     landing = str(tmp_path / "landing")
-    os.makedirs(landing)
+    os.makedirs(f"{landing}/dly_lines.parquet")
     day = lambda d: dt.datetime(2025, 3, d, 12, 0, tzinfo=dt.timezone.utc)
     # Spark judges lateness against the watermark of the batch before, so the late
     # line lands two batches after the on-time one.
@@ -93,7 +106,7 @@ def test_watermark_drops_a_line_landing_too_late(spark, tmp_path):
     schema = pa.schema([("file_name", pa.string()), ("line_no", pa.int32()), ("ingested_at", pa.timestamp("us", tz="UTC")), ("line", pa.string())])
     for k, (name, at, line) in enumerate(deliveries):
         batch = pa.table({"file_name": [name], "line_no": [1], "ingested_at": [at], "line": [line]}, schema=schema)
-        path = os.path.join(landing, f"dly_lines-{k:03d}.parquet")
+        path = os.path.join(landing, f"dly_lines.parquet/part-{k:03d}.parquet")
         pq.write_table(batch, path)
         # The file source takes files in landing order, by modification time.
         os.utime(path, (1_700_000_000 + 60 * k, 1_700_000_000 + 60 * k))

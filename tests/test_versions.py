@@ -39,11 +39,13 @@ def test_ties_go_to_the_greatest_file_then_line(spark, tmp_path):
     assert (row.file_name, row.line_no) == ("feed/b.dly", 3)
 
 
-def test_only_small_tables_are_spread(spark, tmp_path):
-    _frame(spark, [("archive/a.dly", 1, None, _line(1))]).write.parquet(str(tmp_path / "lines"))
-    frame = spark.read.parquet(str(tmp_path / "lines"))
-    spread = tables.spread_small_table(spark, frame)
-    kept = tables.spread_small_table(spark, frame, limit=0)
-    assert "RoundRobinPartitioning" in spread._jdf.queryExecution().executedPlan().toString()
-    assert "RoundRobinPartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
-    assert kept.collect() == spread.collect()
+def test_a_merge_leaves_other_buckets_alone(spark, tmp_path):
+    table = str(tmp_path / "latest")
+    first = [("archive/a.dly", k, None, "USC0000%04d" % k + _line(1)[11:]) for k in range(60)]
+    latest_table.merge_lines(spark, table, _frame(spark, first))
+    before = latest_table.bucket_folders(spark, table)
+    latest_table.merge_lines(spark, table, _frame(spark, first[:1]))
+    after = latest_table.bucket_folders(spark, table)
+    assert set(before) == set(after)
+    assert sum(before[b] != after[b] for b in before) == 1
+    assert latest_table.read_latest(spark, table).count() == 60
