@@ -53,6 +53,11 @@ def simhash(text: str | None, shingle: int) -> int:
     return int.from_bytes(np.packbits(total * 2 > count).tobytes(), "big", signed=True)
 
 
+def _distance(a: int, b: int) -> int:
+    """Bits in which two signed 64-bit numbers differ."""
+    return ((a ^ b) & 0xFFFFFFFFFFFFFFFF).bit_count()
+
+
 class BKTree:
     """Fingerprints as a tree whose edges carry the Hamming distance between child and parent."""
 
@@ -64,7 +69,7 @@ class BKTree:
         found, open_nodes, place = [], [self.root], None
         node = self.root
         while place is None:
-            distance = (node[0] ^ value).bit_count()
+            distance = _distance(node[0], value)
             child = node[1].get(distance)
             if child is None:
                 place = (node[1], distance)
@@ -72,7 +77,7 @@ class BKTree:
                 node = child
         while open_nodes:
             stored, children = open_nodes.pop()
-            distance = (stored ^ value).bit_count()
+            distance = _distance(stored, value)
             if distance <= radius:
                 found.append(stored)
             open_nodes.extend(child for edge, child in children.items() if distance - radius <= edge <= distance + radius)
