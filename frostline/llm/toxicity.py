@@ -12,6 +12,7 @@ toxic document, fits, and picks again. A document is as toxic as its worst word.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,8 +27,9 @@ LANDMARKS = 256
 ROUNDS = 3
 SYMBOL = 63
 CACHED_WORDS = 500_000
+WORDS_AT_ONCE = 5_000
 # Labelled documents per class that training reads at most.
-MAX_DOCUMENTS_PER_CLASS = 1500
+MAX_DOCUMENTS_PER_CLASS = 1000
 # A document at this score or above is rejected.
 THRESHOLD = 0.7
 
@@ -99,6 +101,11 @@ class ToxicityModel:
     middle: float
 
     def word_margins(self, words: list[str]) -> np.ndarray:
+        """Signed distance of every word from the border; above it lie insults."""
+        parts = [self._margins(words[k : k + WORDS_AT_ONCE]) for k in range(0, len(words), WORDS_AT_ONCE)]
+        return np.concatenate(parts) if parts else np.empty(0)
+
+    def _margins(self, words: list[str]) -> np.ndarray:
         total = np.zeros(len(words))
         for word, triple, weight in _triples(words):
             total += np.bincount(word, self.triples[triple], minlength=len(words)) * weight
@@ -144,14 +151,18 @@ def _train_svm(features: np.ndarray, signs: np.ndarray, weights: np.ndarray, pen
 def _witness_scores(documents: list[list[str]], toxic: np.ndarray, vocabulary: dict[str, int]) -> np.ndarray:
     """First guess for every word: the best log odds, over toxic and clean documents, of a piece of four characters."""
     pieces: dict[str, int] = {}
-    of_word = [[pieces.setdefault(p, len(pieces)) for p in {f" {w} "[k : k + 4] for k in range(max(1, len(w) - 1))}] for w in vocabulary]
+    flat, ends = array("i"), [0]
+    for word in vocabulary:
+        flat.extend({pieces.setdefault(f" {word} "[k : k + 4], len(pieces)) for k in range(max(1, len(word) - 1))})
+        ends.append(len(flat))
+    of_word = np.split(np.frombuffer(flat, dtype=np.int32), ends[1:-1])
     seen = np.zeros((2, len(pieces)))
     for words, label in zip(documents, toxic):
-        hit = np.unique(np.concatenate([of_word[vocabulary[w]] for w in words]).astype(np.int64)) if words else np.empty(0, dtype=np.int64)
-        seen[int(label), hit] += 1
+        if words:
+            seen[int(label), np.unique(np.concatenate([of_word[vocabulary[w]] for w in words]))] += 1
     rate = (seen + 0.1) / (np.array([[np.sum(~toxic)], [np.sum(toxic)]]) + 1.0)
     odds = np.log(rate[1] / rate[0]) * np.sqrt(seen[1])
-    return np.array([odds[p].max() if p else 0.0 for p in of_word])
+    return np.maximum.reduceat(odds[np.frombuffer(flat, dtype=np.int32)], ends[:-1])
 
 
 def fit_toxicity(documents: list[list[str]], toxic: np.ndarray, seed: int = 7) -> ToxicityModel:
@@ -243,9 +254,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
             if len(known) > CACHED_WORDS:
                 known = {}
             new = list({w for words in documents for w in words if w not in known})
-            for k in range(0, len(new), 20_000):
-                part = new[k : k + 20_000]
-                known.update(zip(part, model.word_margins(part).tolist()))
+            known.update(zip(new, model.word_margins(new).tolist()))
             worst = np.array([max((known[w] for w in words), default=-1.0) for words in documents])
             yield pd.Series(model.probability(worst))
 
