@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from frostline import session
 from frostline.functions import rules
-from frostline.operators import approx, audits, days, monthly, reports, scopes, trends, versions, yearly
+from frostline.operators import approx, audits, days, history, monthly, reports, scopes, trends, versions, yearly
 from frostline.plans import ingest, latest_table, parameters, report_job, request_batch
 from frostline.sources import archive, observations, report_files
 from frostline.sources.stations import parse_stations
@@ -205,6 +205,24 @@ def warming_trend_by_scope(spark, archive_dir):
     )
 
 
+def snow_temperature_relation_by_scope(spark, archive_dir):
+    """How each region's yearly snowfall follows its yearly mean temperature: correlation and slope over their common years."""
+    members = scopes.station_scope_membership(_stations(spark, archive_dir))
+    means = reports.regional_means(_lines(spark, archive_dir), members, "scope", elements=("SNOW", "TAVG"))
+    value = lambda element: F.max(F.when(F.col("element") == element, F.col("value")))
+    years = means.groupBy("scope", "year").agg(value("SNOW").alias("snow"), value("TAVG").alias("tavg"))
+    related = trends.relation(years.where("snow IS NOT NULL AND tavg IS NOT NULL"), "tavg", "snow", "scope")
+    regions = spark.createDataFrame([(s,) for s in scopes.SCOPES], "scope STRING")
+    return regions.join(related, "scope", "left").select(
+        "scope", F.coalesce(F.col("years"), F.lit(0)).cast("long").alias("years"), "correlation", "slope"
+    )
+
+
+def temperature_anomaly_by_scope(spark, archive_dir):
+    """Each region's yearly departure from its stations' own seasonal normals of 1991 to 2020."""
+    return history.temperature_anomaly(_lines(spark, archive_dir), scopes.station_scope_membership(_stations(spark, archive_dir)))
+
+
 def report_year_over_year(spark, archive_dir):
     """The Colorado snow report beside each previous report year, with the change."""
     report = reports.climate_report(_lines(spark, archive_dir), _stations(spark, archive_dir), "snow", "co")
@@ -288,6 +306,16 @@ def duplicate_records(spark, archive_dir):
 # Approximate summaries.
 
 
+def record_gaps(spark, archive_dir):
+    """Stretches of months missing inside each station's record, per element."""
+    return history.record_gaps(_lines(spark, archive_dir))
+
+
+def record_revisions(spark, archive_dir):
+    """Every day that a later delivery of the same record changed, with its old and new value."""
+    return history.record_revisions(_lines(spark, archive_dir))
+
+
 def approx_stations_per_year(spark, archive_dir):
     """Approximate distinct reporting stations per element (SNOW, TAVG) and year."""
     return approx.approx_stations_per_year(_lines(spark, archive_dir))
@@ -465,14 +493,22 @@ def streaming_snow_report_co(spark, archive_dir):
     table, checkpoint, root = _stream_folders(spark, "stream-snow-co")
     lines = archive.stream_dly_lines(spark, archive_dir)
     stations = _stations(spark, archive_dir)
-    quarantine = streams.start_quarantine(
-        reports.report_input(lines, stations, "snow", "co"), f"{root}/quarantine", f"{root}/quarantine-checkpoint"
-    )
+    quarantine = streams.start_quarantine(lines, f"{root}/quarantine", f"{root}/quarantine-checkpoint")
     streams.start_snow_report(lines, stations, table, checkpoint).awaitTermination()
     quarantine.awaitTermination()
     return streams.read_snow_report(spark, table)
 
 
+def streaming_all_reports(spark, archive_dir):
+    """Keeps all 20 regional reports up to date from one stream of lines; quarantines bad input."""
+    from frostline.streaming import jobs as streams
+
+    table, checkpoint, root = _stream_folders(spark, "stream-all-reports")
+    lines = archive.stream_dly_lines(spark, archive_dir)
+    streams.start_all_reports(lines, _stations(spark, archive_dir), table, checkpoint, f"{root}/quarantine").awaitTermination()
+    return streams.read_all_reports(spark, table)
+
+
 def streaming_ingest_counts_by_day(spark, archive_dir):
     """Running count of well-formed lines per UTC landing day and element code."""
     from frostline.streaming import jobs as streams

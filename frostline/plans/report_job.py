@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from frostline import session
 from frostline.functions import layout, rules
-from frostline.operators import joins, monthly, reports
+from frostline.operators import joins, monthly, reports, scopes
 from frostline.plans.parameters import validate_parameters
 from frostline.sources import observations, report_files
 from frostline.sources.stations import scan_stations
@@ -103,11 +103,12 @@ class RegionalRun:
     quarantine: DataFrame
 
 
-def _regional_summary(lines: DataFrame, regions: DataFrame, region: str, elements: tuple[str, ...], by: tuple[str, ...]) -> DataFrame:
+def regional_sums(lines: DataFrame, regions: DataFrame, region: str, elements: tuple[str, ...], by: tuple[str, ...]) -> DataFrame:
+    """``total`` and ``n`` of monthly values per region, element and ``by``; ``regions`` lists each station's ``_regions``."""
     listed = (
         monthly.filter_elements(lines.select("line"), elements)
         .withColumn("station_id", layout.station_id())
-        .join(F.broadcast(regions), "station_id")
+        .join(regions, "station_id")
         .drop("station_id")
     )
     header = [f"{layout.element_sql()} AS element", f"{layout.year_sql()} AS year", f"{layout.month_sql()} AS month"]
@@ -140,8 +141,20 @@ def run_regional_means(
     members = membership.select("station_id", region).distinct()
     regions = members.groupBy("station_id").agg(F.collect_set(region).alias("_regions"))
     if joins.fits_broadcast(regions, limit):
-        stored = session.materialize(spark, _regional_summary(lines, regions, region, elements, by), "regional")
+        stored = session.materialize(spark, regional_sums(lines, F.broadcast(regions), region, elements, by), "regional")
         means = stored.select(region, "element", *by, F.col("n").alias("records"), rules.trunc_div(F.col("total"), F.col("n")).alias("value"))
     else:
         means = session.materialize(spark, reports.regional_means(lines, members, region, elements, by, limit), "regional")
     return RegionalRun(means, quarantine)
+
+
+def run_text_reports(
+    spark: SparkSession, observations_path: str, stations_path: str, elements: tuple[str, ...] = ("SNOW", "TAVG")
+) -> DataFrame:
+    """``element, scope, year, value`` of every region's reports from plain text files, as the archive is downloaded.
+
+    Malformed lines are set aside in a quarantine table in the shared folder.
+    """
+    members = scopes.station_scope_membership(scan_stations(spark, stations_path, text=True))
+    run = run_regional_means(spark, observations.read_lines(spark, observations_path, text=True), members, "scope", elements)
+    return run.means.select(F.lower("element").alias("element"), "scope", "year", "value")

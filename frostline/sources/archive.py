@@ -7,6 +7,7 @@ An archive folder holds three Parquet tables: ``station_lines`` (catalog lines),
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 STATION_LINES = "station_lines"
 DLY_LINES = "dly_lines"
@@ -35,6 +36,11 @@ def read_report_requests(spark: SparkSession, archive_dir: str) -> DataFrame:
     return read_table(spark, archive_dir, REPORT_REQUESTS)
 
 
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of plain text files as ``line``, without their ending (LF, CR LF or CR) and a leading byte-order mark."""
+    return spark.read.text(path).withColumn("line", F.regexp_replace("value", "^\ufeff", ""))
+
+
 def stream_dly_lines(spark: SparkSession, archive_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """``dly_lines`` as a stream, whether the table is one file or a folder into which files land."""
     reader = spark.readStream.schema(DLY_LINES_SCHEMA)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions import layout
+from frostline.sources.archive import read_text_lines
 
 DELIVERY_COLUMNS = ("file_name", "line_no", "ingested_at")
 
@@ -21,9 +22,9 @@ def read_lines(spark: SparkSession, path: str, text: bool = False) -> DataFrame:
     """
     if not text:
         return spark.read.parquet(path).select(*DELIVERY_COLUMNS, "line")
-    return spark.read.text(path).select(
+    return read_text_lines(spark, path).select(
         F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("int").alias("line_no"),
-        F.lit(None).cast("timestamp").alias("ingested_at"), F.col("value").alias("line"),
+        F.lit(None).cast("timestamp").alias("ingested_at"), "line",
     )
 
 

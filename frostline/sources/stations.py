@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from frostline.functions import layout
+from frostline.sources.archive import read_text_lines
 
 
 def parse_stations(station_lines: DataFrame, line: str = "line") -> DataFrame:
@@ -24,5 +25,5 @@ def parse_stations(station_lines: DataFrame, line: str = "line") -> DataFrame:
 
 def scan_stations(spark: SparkSession, path: str, text: bool = False) -> DataFrame:
     """Read a catalog: a Parquet table with a ``line`` column or, with ``text``, plain text files."""
-    frame = spark.read.text(path).withColumnRenamed("value", "line") if text else spark.read.parquet(path).select("line")
+    frame = read_text_lines(spark, path) if text else spark.read.parquet(path).select("line")
     return parse_stations(frame)

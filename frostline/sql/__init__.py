@@ -15,7 +15,9 @@ from importlib import resources
 SHARED = "records"
 # Jobs whose statement gives the exact value while the job returns an estimate or a
 # floating-point fit; they are compared within a tolerance, not listed as exact.
-APPROXIMATE = frozenset({"approx_stations_per_year", "approx_median_monthly_snowfall", "warming_trend_by_scope"})
+APPROXIMATE = frozenset({
+    "approx_stations_per_year", "approx_median_monthly_snowfall", "warming_trend_by_scope", "snow_temperature_relation_by_scope",
+})
 
 
 def _read(name: str) -> str:

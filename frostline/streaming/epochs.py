@@ -52,3 +52,15 @@ def read_current(spark: SparkSession, table: str, schema: str, key: tuple[str, .
     rows = read_epochs(spark, table, schema)
     newest = rows.groupBy(*key).agg(F.max(F.struct("epoch", *values)).alias("_v"))
     return newest.select(*key, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def read_newest(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows of the newest committed epoch, or the newest one under ``before``; older epochs are not looked at."""
+    names = [name for name in session.list_names(spark, table) if name.startswith("epoch=")]
+    for name in reversed(names):
+        if before is not None and int(name[len("epoch="):]) >= before:
+            continue
+        for attempt in session.list_names(spark, f"{table}/{name}"):
+            if session.path_exists(spark, f"{table}/{name}/{attempt}/{COMMITTED}"):
+                return spark.read.schema(schema).parquet(f"{table}/{name}/{attempt}")
+    return spark.createDataFrame([], schema)

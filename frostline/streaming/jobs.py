@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from frostline.functions import layout, rules
-from frostline.operators import monthly, reports, scopes
-from frostline.plans import ingest, latest_table
+from frostline.operators import joins, monthly, reports, scopes
+from frostline.plans import ingest, latest_table, report_job
 from frostline.sources import observations
 from frostline.streaming import epochs
 
@@ -109,6 +109,42 @@ def read_snow_report(spark: SparkSession, table: str) -> DataFrame:
     return current.select("year", rules.trunc_div(F.col("total"), F.col("n_months")).alias("value"))
 
 
+ALL_REPORTS_SCHEMA = "scope STRING, element STRING, year INT, total BIGINT, n BIGINT"
+
+
+def start_all_reports(
+    lines: DataFrame, stations: DataFrame, table: str, checkpoint: str, quarantine: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keep the totals and record counts of every regional report, and set malformed lines aside, in one stream.
+
+    Each batch adds its sums to those of the epoch before and stores the whole,
+    a few thousand rows at most. A batch replayed after a stop starts from the
+    same earlier epoch and the same lines, so nothing is lost or counted twice.
+    """
+    spark = lines.sparkSession
+    regions = scopes.station_scope_membership(stations).groupBy("station_id").agg(F.collect_set("scope").alias("_regions"))
+    regions = F.broadcast(regions) if joins.fits_broadcast(regions) else regions
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            epochs.write_epoch(observations.malformed_lines(batch.select(*QUARANTINE_COLUMNS[:-1])), batch_id, quarantine)
+            new = report_job.regional_sums(batch, regions, "scope", rules.REPORT_ELEMENTS, ("year",))
+            kept = epochs.read_newest(spark, table, ALL_REPORTS_SCHEMA, before=batch_id)
+            totals = kept.unionByName(new).groupBy("scope", "element", "year").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+            epochs.write_epoch(totals, batch_id, table)
+        finally:
+            batch.unpersist()
+
+    return _writer(lines, checkpoint, available_now).foreachBatch(add).start()
+
+
+def read_all_reports(spark: SparkSession, table: str) -> DataFrame:
+    """``element, scope, year, value`` of all reports as of the last finished batch."""
+    totals = epochs.read_newest(spark, table, ALL_REPORTS_SCHEMA)
+    return totals.select(F.lower("element").alias("element"), "scope", "year", rules.trunc_div(F.col("total"), F.col("n")).alias("value"))
+
+
 COUNTS_SCHEMA = "day DATE, element STRING, lines BIGINT"
 
 
