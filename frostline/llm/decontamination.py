@@ -2,8 +2,9 @@
 
 Documents and items are compared by shingles of five words, in lower case and
 without punctuation. A document's window can only reach the wanted similarity
-with an item if they share a shingle, so a shared shingle says where an
-item-sized window starts. Each window gets a SimHash fingerprint and meets the
+with an item if it holds enough of the item's shingles, in whatever order, so
+item-sized windows are placed wherever that many lie close enough together.
+Each window gets a SimHash fingerprint and meets the
 items of its length through blocks of that fingerprint: with one block more than
 the radius, two fingerprints within the radius agree on at least one block, so
 none is missed. The windows found are then compared with the item exactly.
@@ -24,6 +25,8 @@ SIMILARITY = 0.8
 RADIUS = 20
 # Pairs of counters kept in one number while fingerprint bits are added up.
 LANES = 0x0000000100000001
+# Documents with windows, at most, that are sent to every executor.
+BROADCAST_DOCUMENTS = 200_000
 
 
 def words_of(text: Column) -> Column:
@@ -70,6 +73,42 @@ def _blocks(radius: int) -> Column:
     ]))
 
 
+def _crowded_starts(places: Column, needed: Column, span: Column) -> Column:
+    """Starts of the windows of ``span`` shingles that end at one of the sorted ``places`` and hold ``needed`` of them.
+
+    Among the windows most like an item, the first ends at one of its shingles:
+    otherwise the window before it would be as good. So none is missed.
+    """
+    def starts(p: Column) -> Column:
+        ends = F.filter(F.sequence(needed - 1, F.size(p) - 1), lambda k: F.get(p, k) - F.get(p, k - needed + 1) < span)
+        return F.transform(ends, lambda k: F.greatest(F.lit(0), F.get(p, k) - span + 1))
+
+    return F.transform(F.array(places), starts)[0]
+
+
+def _place_windows(hits: DataFrame, similarity: float) -> DataFrame:
+    """Return (doc, windows): where item-sized windows start in a text, from the places of the items' shingles.
+
+    A window that shingles name by their own place in the item has them as
+    ``votes``; of equally similar windows, the one with most votes is reported.
+    """
+    span = F.col("length") - F.col("size") + 1
+    pair = ["doc", "item", "length", "size", "count"]
+    start = F.greatest(F.lit(0), F.least(F.col("place") - F.col("at"), F.col("count") - span))
+    named = hits.groupBy(*pair, start.alias("start")).agg(F.collect_set("place").alias("places"), F.count(F.lit(1)).alias("votes"))
+    pairs = named.groupBy(*pair).agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("places")))).alias("places"), F.collect_list(F.struct("start", "votes")).alias("named")
+    )
+    # Shared shingles that a window and an item of these sizes need for the similarity.
+    needed = F.ceil((F.least(span, F.col("count")) + span) * F.lit(similarity / (1 + similarity)) - F.lit(1e-9)).cast("int")
+    pairs = pairs.withColumn("needed", F.greatest(F.lit(1), needed)).where("size(places) >= needed")
+    pairs = pairs.withColumn("crowded", _crowded_starts(F.col("places"), F.col("needed"), span)).where("size(crowded) > 0")
+    unnamed = F.transform("crowded", lambda s: F.struct(s.alias("start"), F.lit(0).cast("long").alias("votes")))
+    starts = pairs.select("doc", "size", "length", F.explode(F.concat("named", unnamed)).alias("w")).select("doc", "size", "length", "w.*")
+    starts = starts.groupBy("doc", "size", "length", "start").agg(F.max("votes").alias("votes"))
+    return starts.groupBy("doc").agg(F.collect_list(F.struct("size", "length", "start", "votes")).alias("windows"))
+
+
 def find_benchmark_passages(
     docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY, radius: int = RADIUS,
     id_column: str = "doc_id", text_column: str = "text", item_id_column: str = "item_id", item_text_column: str = "text",
@@ -98,21 +137,28 @@ def find_benchmark_passages(
         item_rows = part if item_rows is None else item_rows.union(part)
     item_rows = materialize(spark, item_rows, "benchmark-shingles")
     item_weights = item_rows.groupBy("item", "length", "size", "hash").agg(F.count(F.lit(1)).alias("weight"))
-    seeds = item_rows.select("hash", "size", "length", "at").distinct()
+    seeds = item_rows
     if fits_broadcast(seeds):
         seeds = F.broadcast(seeds)
 
-    split = docs.select(F.col(id_column).alias("id"), words_of(F.col(text_column)).alias("words"))
+    texts_of = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("doc"))
+    hits = None
+    for size in sizes:
+        hashed = texts_of.select("doc", _hashes(words_of(F.col("text")), size).alias("hashes"))
+        rows = hashed.select("doc", F.size("hashes").alias("count"), F.posexplode("hashes").alias("place", "hash"))
+        part = rows.join(seeds.where(F.col("size") == size), "hash").drop("hash")
+        hits = part if hits is None else hits.unionByName(part)
+    placed = materialize(spark, _place_windows(hits, similarity), "window-places")
+    if fits_broadcast(placed, BROADCAST_DOCUMENTS):
+        placed = F.broadcast(placed)
+    split = texts_of.join(placed, "doc").select("id", "windows", words_of(F.col("text")).alias("words"))
     windows = None
     for size in sizes:
-        hashed = split.select("id", _hashes(F.col("words"), size).alias("hashes"))
-        rows = hashed.select("id", "hashes", F.posexplode("hashes").alias("place", "hash"))
-        found = rows.join(seeds.where(F.col("size") == size), "hash")
-        start = F.greatest(F.lit(0), F.least(F.col("place") - F.col("at"), F.size("hashes") - (F.col("length") - size + 1)))
-        part = found.select("id", "size", "length", start.alias("start"), F.slice("hashes", start + 1, F.col("length") - size + 1).alias("hashes"))
-        windows = part if windows is None else windows.union(part)
-    # Every shared shingle of a passage names the same window.
-    windows = windows.groupBy("id", "size", "length", "start").agg(F.first("hashes").alias("hashes"))
+        hashed = split.select("id", F.filter("windows", lambda w: w["size"] == size).alias("windows"), "words").where("size(windows) > 0")
+        hashed = hashed.select("id", "windows", _hashes(F.col("words"), size).alias("hashes"))
+        part = hashed.select("id", "hashes", F.explode("windows").alias("w")).select("id", "w.*", "hashes")
+        part = part.withColumn("hashes", F.slice("hashes", F.col("start") + 1, F.col("length") - size + 1))
+        windows = part if windows is None else windows.unionByName(part)
     windows = materialize(spark, windows.withColumn("window", F.xxhash64("hashes")), "windows")
 
     # Equal windows of many documents are compared with the items once.
@@ -132,7 +178,7 @@ def find_benchmark_passages(
     alike = both.withColumn("similarity", F.col("shared") / (F.col("total") + F.col("item_total") - F.col("shared")))
     alike = alike.where(F.col("similarity") >= similarity).select("window", "length", "item", "similarity")
     best = windows.join(alike, ["window", "length"]).groupBy("id", "item").agg(
-        F.max_by(F.struct("start", "similarity"), F.struct("similarity", -F.col("start"))).alias("best")
+        F.max_by(F.struct("start", "similarity"), F.struct("similarity", "votes", -F.col("start"))).alias("best")
     )
     return best.join(texts.select("item", "item_ids"), "item").select(
         F.col("id").alias(id_column), F.explode("item_ids").alias("item_id"), F.col("best.start").alias("start_word"), "best.similarity"

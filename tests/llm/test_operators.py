@@ -157,6 +157,26 @@ def test_benchmark_passages_are_found_and_clean_texts_left(spark):
     assert decontamination.find_benchmark_passages(documents(spark, []), spark.createDataFrame(items, "item_id long, text string")).count() == 0
 
 
+def test_benchmark_passages_are_found_in_any_order(spark):
+    items = [prose(200 + k, 57).split() for k in range(12)]
+    around = [prose(300 + k, 40).split() for k in range(24)]
+    moved = [w[cut:] + w[:cut] for w, cut in zip(items, range(3, 57, 5))]
+    texts = [around[2 * k] + m + around[2 * k + 1] for k, m in enumerate(moved)]
+
+    def shingles(words):
+        return collections.Counter(tuple(words[k : k + 5]) for k in range(len(words) - 4))
+
+    expected = {}
+    for k, (words, text) in enumerate(zip(items, texts)):
+        a = shingles(words)
+        likeness = [sum((a & b).values()) / sum((a | b).values()) for b in (shingles(text[s : s + 57]) for s in range(len(text) - 56))]
+        if max(likeness) >= 0.8:
+            expected[k, k] = round(max(likeness), 6)
+    table = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_benchmark_passages(documents(spark, [" ".join(t) for t in texts]), table).collect()
+    assert len(expected) > 8 and {(r.doc_id, r.item_id): round(r.similarity, 6) for r in found} == expected
+
+
 def test_fingerprints_estimate_weighted_similarity(spark):
     texts, pairs = [], []
     for k in range(60):
