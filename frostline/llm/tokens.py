@@ -27,12 +27,12 @@ def _printed_bytes() -> dict[str, int]:
 
 @lru_cache(maxsize=2)
 def load_encoding(vocabulary: str) -> tiktoken.Encoding:
-    """Encoder for a tokenizer JSON given as text. Special tokens in a text are ordinary text."""
+    """Encoder for a tokenizer JSON given as text, with the file's added tokens as special tokens."""
     parts = json.loads(vocabulary)
-    special = {token["content"] for token in parts["added_tokens"]}
+    special = {token["content"]: token["id"] for token in parts["added_tokens"]}
     printed = _printed_bytes()
     ranks = {bytes(printed[c] for c in token): rank for token, rank in parts["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def read_vocabulary(path: str) -> str:
@@ -42,5 +42,8 @@ def read_vocabulary(path: str) -> str:
 
 
 def encode(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
-    """Token ids of a text as little-endian unsigned 32-bit numbers; none for a null or empty text."""
-    return np.array(encoding.encode_ordinary(text), dtype="<u4") if text else np.empty(0, dtype="<u4")
+    """Token ids of a text as little-endian unsigned 32-bit numbers; none for a null or empty text.
+
+    A special token written out in the text is that one token.
+    """
+    return np.array(encoding.encode(text, allowed_special="all"), dtype="<u4") if text else np.empty(0, dtype="<u4")

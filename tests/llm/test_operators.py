@@ -104,8 +104,7 @@ def test_packing_is_a_round_trip(spark):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(default_tokenizer())
-    plain.encode_special_tokens = True
-    texts = [prose(k, 5 + 7 * k) for k in range(60)] + [prose(5, 40)] * 30 + ODD
+    texts = [prose(k, 5 + 7 * k) for k in range(60)] + [prose(5, 40)] * 30 + ["one  <|endoftext|>\n two<|endoftext|><|endoftext|>"] + ODD
     rows = packing.pack_documents(documents(spark, texts), default_tokenizer(), capacity=256).toPandas()
     for doc, pieces in rows.sort_values("piece").groupby("doc_id"):
         ids = np.array([*plain.encode(texts[doc] or "", add_special_tokens=False).ids, 0], dtype="<u4")
