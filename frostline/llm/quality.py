@@ -159,7 +159,7 @@ def fit_quality(features: np.ndarray, good: np.ndarray) -> QualityModel:
 
 
 def train_quality(labelled: DataFrame, text_column: str, label_column: str, max_documents: int = MAX_DOCUMENTS) -> QualityModel:
-    """Train on at most ``max_documents`` labelled documents, chosen by a hash of their text."""
+    """Train on at most ``max_documents`` different labelled texts, chosen by a hash; copies of a text count once."""
 
     @F.pandas_udf("array<double>")
     def described(texts: pd.Series) -> pd.Series:
@@ -167,7 +167,7 @@ def train_quality(labelled: DataFrame, text_column: str, label_column: str, max_
 
     rows = labelled.where(F.col(label_column).isNotNull())
     rows = rows.select(F.col(label_column).cast("int").alias("good"), described(text_column).alias("values"), F.xxhash64(text_column).alias("place"))
-    found = rows.orderBy("place").limit(max_documents).toPandas()
+    found = rows.dropDuplicates(["good", "place"]).orderBy("place", "good").limit(max_documents).toPandas()
     values = np.array([list(v) for v in found["values"]]).reshape(len(found), len(FEATURES))
     return fit_quality(values, found["good"].to_numpy(dtype=float))
 

@@ -225,17 +225,19 @@ def fit_toxicity(documents: list[list[str]], toxic: np.ndarray, seed: int = 7) -
 
 
 def train_toxicity(labelled: DataFrame, text_column: str, label_column: str, max_per_class: int = MAX_DOCUMENTS_PER_CLASS) -> ToxicityModel:
-    """Train on at most ``max_per_class`` documents of each label, chosen by a hash of their text."""
+    """Train on at most ``max_per_class`` different texts of each label, chosen by a hash; copies of a text count once."""
     rows = labelled.where(F.col(label_column).isNotNull()).select(
         F.col(label_column).cast("boolean").alias("toxic"), F.coalesce(text_column, F.lit("")).alias("text"), F.xxhash64(text_column).alias("place")
     )
-    chosen = [rows.where(side).orderBy("place").limit(max_per_class) for side in (F.col("toxic"), ~F.col("toxic"))]
+    texts = rows.select("toxic", "place").distinct()
+    chosen = [texts.where(side).orderBy("place").limit(max_per_class) for side in (F.col("toxic"), ~F.col("toxic"))]
+    sample = rows.join(F.broadcast(chosen[0].unionByName(chosen[1])), ["toxic", "place"]).dropDuplicates(["toxic", "place"])
 
     @F.pandas_udf("array<string>")
     def words(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: sorted(words_of(t)))
 
-    found = chosen[0].unionByName(chosen[1]).select("toxic", words("text").alias("words")).toPandas()
+    found = sample.select("toxic", "place", words("text").alias("words")).toPandas().sort_values(["toxic", "place"])
     return fit_toxicity([list(w) for w in found["words"]], found["toxic"].to_numpy(dtype=bool))
 
 

@@ -243,6 +243,17 @@ def test_quality_on_held_out_rows(spark):
     assert len(odd) == len(ODD) and all(0 <= r.score <= 1 for r in odd) and odd[0].score == odd[1].score
 
 
+def test_copies_of_a_text_do_not_fill_the_training_sample(spark, monkeypatch):
+    rows = [(prose(k, 10 + k), k % 2) for k in range(12)] * 20
+    frame = spark.createDataFrame(rows, "text string, label int")
+    monkeypatch.setattr(toxicity, "fit_toxicity", lambda documents, toxic: list(zip(map(tuple, documents), toxic)))
+    monkeypatch.setattr(quality, "fit_quality", lambda values, good: list(zip(map(tuple, values), good)))
+    sample = toxicity.train_toxicity(frame, "text", "label", max_per_class=5)
+    assert len(sample) == len(set(sample)) == 10 and sum(toxic for _, toxic in sample) == 5
+    sample = quality.train_quality(frame, "text", "label", max_documents=9)
+    assert len(sample) == len(set(sample)) == 9
+
+
 def test_extraction_on_unseen_layouts(spark):
     model, exact = html_text.train_article_model(), 0
     sources = sample_pages(200, seed=77)
