@@ -13,7 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 32
+# With 128 samples the standard error of a likeness is at most 0.045.
+SAMPLES = 128
+# Samples drawn in one aggregation; more would make its generated code too long to be compiled.
+SAMPLES_AT_ONCE = 32
 # A draw has 21 bits, three to a hash.
 DRAW_BITS = 21
 # Fixed-point form of a sample's value: 23 binary places above -100.
@@ -44,9 +47,9 @@ def _draw(hashed: Column, part: int) -> Column:
     return (bits + F.lit(0.5)) / F.lit(float(1 << DRAW_BITS))
 
 
-def _sample(word: Column, log_weight: Column, number: int) -> Column:
+def _sample(word: Column, log_weight: Column, number: Column) -> Column:
     """Value of a word in a sample in the upper half of a number, the word and its rounded weight in the lower half."""
-    first, second = F.xxhash64(word, F.lit(2 * number)), F.xxhash64(word, F.lit(2 * number + 1))
+    first, second = F.xxhash64(word, 2 * number), F.xxhash64(word, 2 * number + 1)
     r = -F.ln(_draw(first, 0) * _draw(first, 1))
     c = -F.ln(_draw(first, 2) * _draw(second, 0))
     b = _draw(second, 1)
@@ -65,9 +68,14 @@ def sample_texts(texts: DataFrame, keys: list[str], text_column: str = "text", s
     """
     words = texts.select(*keys, F.explode(_weighted_words(F.col(text_column))).alias("_w"))
     words = words.select(*keys, F.col("_w.word").alias("_word"), F.ln(F.col("_w.count").cast("double")).alias("_log"))
-    kept = words.groupBy(*keys).agg(*[F.min(_sample(F.col("_word"), F.col("_log"), k)).alias(f"_m{k}") for k in range(samples)])
-    digits = [F.lpad(F.hex(F.col(f"_m{k}").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0") for k in range(samples)]
-    return kept.select(*keys, F.lower(F.concat(*digits)).alias("fingerprint"))
+    starts = F.array(*[F.lit(k) for k in range(0, samples, SAMPLES_AT_ONCE)])
+    words = words.select("*", F.explode(starts).alias("_start"))
+    at_once = range(min(samples, SAMPLES_AT_ONCE))
+    kept = words.groupBy(*keys, "_start").agg(*[F.min(_sample(F.col("_word"), F.col("_log"), F.col("_start") + k)).alias(f"_m{k}") for k in at_once])
+    digits = [F.lpad(F.hex(F.col(f"_m{k}").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0") for k in at_once]
+    parts = kept.select(*keys, F.struct("_start", F.lower(F.concat(*digits)).alias("digits")).alias("_part"))
+    whole = F.concat_ws("", F.transform(F.array_sort(F.collect_list("_part")), lambda p: p["digits"]))
+    return parts.groupBy(*keys).agg(F.substring(whole, 1, 8 * samples).alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column, samples: int = SAMPLES) -> Column:

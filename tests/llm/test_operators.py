@@ -189,7 +189,7 @@ def test_fingerprints_estimate_weighted_similarity(spark):
     likeness = spark.createDataFrame([(k, prints[2 * k], prints[2 * k + 1]) for k in range(60)], "k int, a string, b string")
     got = dict(likeness.select("k", fingerprints.likeness(F.col("a"), F.col("b"))).collect())
     errors = np.array([got[k] - pairs[k] for k in range(60)])
-    assert abs(errors.mean()) < 0.04 and np.abs(errors).max() < 0.35
+    assert abs(errors.mean()) < 0.02 and np.abs(errors).mean() < 0.045 and np.abs(errors).max() < 0.16
     at = len(texts)
     assert prints[at] == prints[at + 1] == prints[at + 2] != prints[at + 3] == prints[at + 4]
 
