@@ -165,6 +165,12 @@ def _witness_scores(documents: list[list[str]], toxic: np.ndarray, vocabulary: d
     return np.maximum.reduceat(odds[np.frombuffer(flat, dtype=np.int32)], ends[:-1])
 
 
+def _most_suspicious(scores: np.ndarray, level: float, most: int = 4000) -> np.ndarray:
+    """Places of the highest scores from ``level`` on, at most ``most`` of them."""
+    order = np.argsort(-scores, kind="stable")[:most]
+    return order[scores[order] >= level]
+
+
 def fit_toxicity(documents: list[list[str]], toxic: np.ndarray, seed: int = 7) -> ToxicityModel:
     """Train on the distinct words of labelled documents. Without both labels nothing is toxic."""
     toxic = np.asarray(toxic, dtype=bool)
@@ -190,7 +196,7 @@ def fit_toxicity(documents: list[list[str]], toxic: np.ndarray, seed: int = 7) -
             break
         # Words as suspicious as the picked ones are insults too.
         level = np.quantile(suspects[best], 0.25)
-        bad = np.union1d(best, np.flatnonzero(suspects >= level)[:4000])
+        bad = np.union1d(best, _most_suspicious(suspects, level))
         good = np.flatnonzero(clean_words)
         hard = good[np.argsort(-scores[good], kind="stable")[:2000]]
         good = np.union1d(hard, rng.choice(good, min(len(good), 3000), replace=False))

@@ -232,6 +232,12 @@ def test_toxicity_on_held_out_and_disguised_words(spark):
     assert max(r.score for r in toxicity.score_toxicity(frame, nothing).collect()) < toxicity.THRESHOLD
 
 
+def test_most_suspicious_words_are_taken_by_score():
+    scores = np.array([0.5, 0.6, -np.inf, 0.1, 0.9, 0.8])
+    assert toxicity._most_suspicious(scores, 0.5, most=2).tolist() == [4, 5]
+    assert sorted(toxicity._most_suspicious(scores, 0.5)) == [0, 1, 4, 5]
+
+
 def test_quality_on_held_out_rows(spark):
     junk = lambda k: [prose(k, 3) * 40, prose(k, 80).upper() + "!!", " ".join(w + "$$$" for w in prose(k, 80).split())][k % 3]
     rows = [(k, junk(k) if k % 5 == 0 else prose(k, 40 + k % 90), int(k % 5 > 0)) for k in range(500)]
