@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.llm import decontamination, html_text, near_duplicates, packing, quality, sharding, toxicity, urls
+from frostline.llm import decontamination, html_text, near_duplicates, packing, passages, quality, sharding, toxicity, urls
 from frostline.llm.tokens import default_tokenizer
 
 # Host and path start of each URL rule, with its verdict.
@@ -61,6 +61,12 @@ def find_leaked_items(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_benchmark_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
+def remove_corpus_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document goes when passages of 20 words stay only where they come first."""
+    kept = passages.remove_repeated_passages(table(spark, folder, "documents"), window=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
 def score_corpus_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labelled ones."""
     docs = table(spark, folder, "documents").withColumn("held_out", held_out("doc_id", 3, 1))
