@@ -14,7 +14,7 @@ their windows it has read before.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import compress
+from itertools import compress, groupby, islice
 
 import numpy as np
 import pandas as pd
@@ -22,12 +22,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from frostline.llm.streams import map_rows
 from frostline.session import materialize
 
 ANCHOR_WORDS = 8
 # An anchor with this many places is too common for one automaton; its windows are compared one by one.
 CROWDED = 5_000
 CACHED_WORDS = 300_000
+# Distinct passages a partition holds back to leave out later copies.
+HELD_PASSAGES = 50_000
 PLACE = np.uint64(0xFFFFFFFF)
 
 
@@ -125,75 +128,67 @@ def _words(text: str | None) -> list[bytes]:
 def _passages(repeated: DataFrame, window: int) -> DataFrame:
     """The passages of every document that lie around repeated anchors, each with its place.
 
-    Around a crowded anchor every window is a passage with a key of its own.
+    Around a crowded anchor every window is a passage with a key of its own. Of
+    equal passages in a partition only the first in the corpus goes on, so a
+    common one reaches its shard about once per partition.
     """
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = _WordHashes()
-        for batch in batches:
-            for doc_id, row, text, anchors, crowded in batch.itertuples(index=False):
-                words = _words(text)
-                firsts, ends, keys = _anchored_runs(words, window, hashes)
-                kept = np.isin(keys, anchors)
-                out = []
-                for first, end, key, many in zip(firsts[kept].tolist(), ends[kept].tolist(), keys[kept].tolist(), np.isin(keys[kept], crowded).tolist()):
-                    if not many:
-                        out.append((key, b" ".join(words[first : end + window - 1]), first))
-                        continue
-                    for start in range(first, end):
-                        passage = b" ".join(words[start : start + window])
-                        out.append((xxhash.xxh64_intdigest(passage) - (1 << 63), passage, start))
-                passages = pd.DataFrame(out, columns=["key", "passage", "start"])
-                yield passages.assign(doc_id=pd.Series([doc_id] * len(out), dtype="Int64"), row=row)
-
-    return repeated.mapInPandas(cut, "key long, passage binary, start int, doc_id long, row long")
+    def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
+        hashes, held = _WordHashes(), {}
+        for doc_id, row, text, anchors, crowded in rows:
+            words, anchors, crowded = _words(text), set(anchors), set(crowded)
+            for first, end, key in zip(*(part.tolist() for part in _anchored_runs(words, window, hashes))):
+                if key not in anchors:
+                    continue
+                pieces = [(first, end + window - 1)] if key not in crowded else [(start, start + window) for start in range(first, end)]
+                for start, stop in pieces:
+                    passage = b" ".join(words[start:stop])
+                    place = (doc_id is not None, doc_id, row, start)
+                    known = held.get(passage)
+                    if known is None or place < known[1]:
+                        held[passage] = (key if key not in crowded else xxhash.xxh64_intdigest(passage) - (1 << 63), place)
+            if len(held) > HELD_PASSAGES:
+                yield from ((key, passage, *place[1:]) for passage, (key, place) in held.items())
+                held = {}
+        yield from ((key, passage, *place[1:]) for passage, (key, place) in held.items())
 
+    return map_rows(repeated, cut, {"key": "long", "passage": "binary", "doc_id": "long", "row": "long", "start": "int"})
 
-def _new_windows(passages: DataFrame, window: int) -> DataFrame:
-    """Runs (row, first, end) of windows that stand nowhere earlier, by one automaton for each key.
 
-    Of equal passages only the first can hold such windows, so the others are
-    left out before the shuffle.
-    """
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key, known, waiting = None, None, None
-        for batch in batches:
-            out = []
-            for new_key, passage, row, start in zip(batch["key"].tolist(), batch["passage"], batch["row"].tolist(), batch["start"].tolist()):
-                words = passage.split()
-                if new_key != key:
-                    # Most keys have one passage, which needs no automaton.
-                    key, known, waiting = new_key, None, words
-                    out.append((row, start, start + len(words) - window + 1))
+def _new_windows(passages: DataFrame, window: int) -> DataFrame:
+    """Runs (row, first, end) of windows that stand nowhere earlier, by one automaton for each key."""
+    def read(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for _, group in groupby(rows, key=lambda row: row[0]):
+            automaton, known = None, set()
+            for _, passage, row, start in group:
+                if passage in known:
                     continue
-                if known is None:
-                    known = SuffixAutomaton()
-                    known.add(waiting)
-                first = None
-                for end, matched in enumerate(known.matching_statistics(words), start - window + 1):
-                    if end >= start and matched < window:
-                        first = end if first is None else first
-                    elif first is not None:
-                        out.append((row, first, end))
-                        first = None
-                if first is not None:
-                    out.append((row, first, start + len(words) - window + 1))
-                known.add(words)
-            yield pd.DataFrame(out, columns=["row", "first", "end"])
-
-    place = F.min(F.struct("doc_id", "row", "start")).alias("place")
-    firsts = passages.groupBy("key", "passage").agg(place).select("key", "passage", "place.*")
-    ordered = firsts.repartition("key").sortWithinPartitions("key", "doc_id", "row", "start")
-    return ordered.select("key", "passage", "row", "start").mapInPandas(read, "row long, first int, end int")
-
-
-def _covered(words: list[bytes], window: int, anchors: np.ndarray, new: list[dict] | None, hashes: _WordHashes) -> np.ndarray:
+                words = passage.split()
+                stop = start + len(words) - window + 1
+                if not known:
+                    yield row, start, stop
+                else:
+                    if automaton is None:  # most keys have one passage, which needs no automaton
+                        automaton = SuffixAutomaton()
+                        automaton.add(next(iter(known)).split())
+                    lengths = islice(automaton.matching_statistics(words), window - 1, None)
+                    for new, run in groupby(enumerate(lengths, start), key=lambda at: at[1] < window):
+                        if new:
+                            run = list(run)
+                            yield row, run[0][0], run[-1][0] + 1
+                    automaton.add(words)
+                known.add(passage)
+
+    ordered = passages.repartition("key").sortWithinPartitions("key", "doc_id", "row", "start")
+    return map_rows(ordered.select("key", "passage", "row", "start"), read, {"row": "long", "first": "int", "end": "int"})
+
+
+def _covered(words: list[bytes], window: int, anchors: set[int], new: list[dict], hashes: _WordHashes) -> np.ndarray:
     """Which words lie under a window that has a repeated anchor and is not new."""
-    firsts, ends, keys = _anchored_runs(words, window, hashes)
-    kept = np.isin(keys, anchors)
     repeats = np.zeros(max(0, len(words) - window + 1), dtype=bool)
-    for first, end in zip(firsts[kept].tolist(), ends[kept].tolist()):
-        repeats[first:end] = True
-    for run in new if new is not None else ():
+    for first, end, key in zip(*(part.tolist() for part in _anchored_runs(words, window, hashes))):
+        if key in anchors:
+            repeats[first:end] = True
+    for run in new:
         repeats[run["first"] : run["end"]] = False
     steps = np.zeros(len(words) + 1, dtype=np.int64)
     starts = np.flatnonzero(repeats)
@@ -234,20 +229,16 @@ def remove_repeated_passages(
     new = _new_windows(_passages(known.where("anchors is not null"), window), window)
     new = new.groupBy("row").agg(F.collect_list(F.struct("first", "end")).alias("new"))
 
-    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def keep(rows: Iterator[tuple]) -> Iterator[tuple]:
         hashes = _WordHashes()
-        for batch in batches:
-            out = []
-            for doc_id, text, anchors, new in batch.itertuples(index=False):
-                words = _words(text)
-                removed = 0
-                if anchors is not None:
-                    covered = _covered(words, window, anchors, new, hashes)
-                    removed = int(covered.sum())
-                    words = list(compress(words, ~covered))
-                out.append((doc_id, removed + len(words), removed, b" ".join(words).decode("utf-8", "surrogatepass")))
-            result = pd.DataFrame(out, columns=[id_column, "n_words", "n_removed", "kept"])
-            yield result.astype({id_column: "Int64"})
+        for doc_id, text, anchors, new in rows:
+            words = _words(text)
+            removed = 0
+            if anchors is not None:
+                covered = _covered(words, window, set(anchors), new or [], hashes)
+                removed = int(covered.sum())
+                words = list(compress(words, (~covered).tolist()))
+            yield doc_id, removed + len(words), removed, b" ".join(words).decode("utf-8", "surrogatepass")
 
     placed = known.join(new.hint("merge"), "row", "left").select("doc_id", "text", "anchors", "new")
-    return placed.mapInPandas(keep, f"`{id_column}` long, n_words long, n_removed long, kept string")
+    return map_rows(placed, keep, {id_column: "long", "n_words": "long", "n_removed": "long", "kept": "string"})
