@@ -69,17 +69,17 @@ def remove_corpus_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_corpus_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labelled ones."""
-    docs = table(spark, folder, "documents").withColumn("held_out", held_out("doc_id", 3, 1))
-    labelled = docs.where("not held_out").join(table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
-    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity(labelled, "text", "toxic"))
+    docs = table(spark, folder, "documents")
+    model = toxicity.train_from_labels(docs, table(spark, folder, "labels").where(~held_out("doc_id", 3, 1)), "toxic")
+    scored = toxicity.score_toxicity(docs.withColumn("held_out", held_out("doc_id", 3, 1)), model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
 
 
 def score_corpus_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from four fifths of the labelled ones."""
-    docs = table(spark, folder, "documents").withColumn("held_out", held_out("doc_id", 5, 0))
-    labelled = docs.where("not held_out").join(table(spark, folder, "labels").select("doc_id", "quality"), "doc_id")
-    scored = quality.score_quality(docs, quality.train_quality(labelled, "text", "quality"))
+    docs = table(spark, folder, "documents")
+    model = quality.train_from_labels(docs, table(spark, folder, "labels").where(~held_out("doc_id", 5, 0)), "quality")
+    scored = quality.score_quality(docs.withColumn("held_out", held_out("doc_id", 5, 0)), model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
 
 

@@ -4,7 +4,7 @@ A window is a run of so many consecutive words. It repeats when the same words
 also start earlier: in a document with a smaller id, or further up in the same
 one. Every word under a repeating window goes.
 
-Each window has an anchor, the run of eight words in it with the smallest hash,
+Each window has an anchor, the run of six words in it with the smallest hash,
 so equal windows have equal anchors wherever they stand. Only windows whose
 anchor occurs again are looked at. They travel as passages to the shard of
 their anchor, where a suffix automaton takes them in order and tells which of
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from frostline.llm.streams import map_rows
 from frostline.session import materialize
 
-ANCHOR_WORDS = 8
+ANCHOR_WORDS = 6
 # An anchor with this many places is too common for one automaton; its windows are compared one by one.
 CROWDED = 5_000
 CACHED_WORDS = 300_000

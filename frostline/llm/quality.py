@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from frostline.llm.samples import labelled_texts
+
 FEATURES = [
     "log_chars", "log_words", "word_length", "letters", "upper", "digits", "marks", "symbols", "blanks", "line_ends",
     "non_ascii", "distinct_words", "commonest_word", "repeats", "distinct_lines", "words_per_line", "marked_words", "stop_share",
@@ -158,20 +160,33 @@ def fit_quality(features: np.ndarray, good: np.ndarray) -> QualityModel:
     return QualityModel(edges, tables, coarse, pairs, pair_tables, base)
 
 
-def train_quality(labelled: DataFrame, text_column: str, label_column: str, max_documents: int = MAX_DOCUMENTS) -> QualityModel:
-    """Train on at most ``max_documents`` different labelled texts, chosen by a hash; copies of a text count once."""
-
+def _described(labelled: DataFrame, text_column: str, label_column: str) -> DataFrame:
     @F.pandas_udf("array<double>")
     def described(texts: pd.Series) -> pd.Series:
         return texts.map(describe)
 
     rows = labelled.where(F.col(label_column).isNotNull())
-    rows = rows.select(F.col(label_column).cast("int").alias("good"), described(text_column).alias("values"), F.xxhash64(text_column).alias("place"))
-    found = rows.dropDuplicates(["good", "place"]).orderBy("place", "good").limit(max_documents).toPandas()
+    return rows.select(F.col(label_column).cast("int").alias("good"), described(text_column).alias("values"), F.xxhash64(text_column).alias("place"))
+
+
+def _fit_described(found: pd.DataFrame) -> QualityModel:
     values = np.array([list(v) for v in found["values"]]).reshape(len(found), len(FEATURES))
     return fit_quality(values, found["good"].to_numpy(dtype=float))
 
 
+def train_quality(labelled: DataFrame, text_column: str, label_column: str, max_documents: int = MAX_DOCUMENTS) -> QualityModel:
+    """Train on at most ``max_documents`` different labelled texts, chosen by a hash; copies of a text count once."""
+    rows = _described(labelled, text_column, label_column)
+    return _fit_described(rows.dropDuplicates(["good", "place"]).orderBy("place", "good").limit(max_documents).toPandas())
+
+
+def train_from_labels(docs: DataFrame, labels: DataFrame, label_column: str, max_documents: int = MAX_DOCUMENTS) -> QualityModel:
+    """The same from ``docs`` (doc_id, text) and ``labels`` (doc_id, label); only the sample's texts are described."""
+    sample = labelled_texts(docs, labels, label_column, max_documents)
+    found = _described(sample, "text", label_column).toPandas()
+    return _fit_described(found.drop_duplicates(["good", "place"]).sort_values(["place", "good"]))
+
+
 def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text", score_column: str = "score") -> DataFrame:
     """Add the quality of every whole text, from 0 to 1; a null text scores like an empty one.
 

@@ -21,13 +21,20 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from frostline.llm.samples import labelled_texts
+from frostline.session import materialize
+
 SPAN = 6  # characters from the first to the last of a triple, at most
 DECAY = 0.7  # weight per character of a triple's span
 LANDMARKS = 256
 ROUNDS = 3
 SYMBOL = 63
-CACHED_WORDS = 500_000
-WORDS_AT_ONCE = 5_000
+# Limits on what a task holds at once, in words, texts and characters.
+CACHED_WORDS = 200_000
+TEXTS_AT_ONCE = 256
+CHARACTERS_AT_ONCE = 40_000
+# Longer words, as in scripts without blanks, are read in pieces of this many characters.
+LONGEST_WORD = 200
 # Labelled documents per class that training reads at most.
 MAX_DOCUMENTS_PER_CLASS = 1000
 # A document at this score or above is rejected.
@@ -42,9 +49,25 @@ def words_of(text: str | None) -> set[str]:
     text = (text or "").lower()
     words = set(text.split())
     words.update("".join(run.split()) for run in SPELLED.findall(text))
+    for word in [w for w in words if len(w) > LONGEST_WORD]:
+        words.remove(word)
+        words.update(word[k : k + LONGEST_WORD] for k in range(0, len(word) - SPAN, LONGEST_WORD - SPAN))
     return words
 
 
+def _parts(words: list[str]) -> Iterator[list[str]]:
+    """The words in order, cut into lists of a bounded number of characters."""
+    part, size = [], 0
+    for word in words:
+        if part and size + len(word) > CHARACTERS_AT_ONCE:
+            yield part
+            part, size = [], 0
+        part.append(word)
+        size += len(word)
+    if part:
+        yield part
+
+
 def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Characters of all words as numbers below 64, a zero before and after each word; starts and ends of the words.
 
@@ -102,7 +125,7 @@ class ToxicityModel:
 
     def word_margins(self, words: list[str]) -> np.ndarray:
         """Signed distance of every word from the border; above it lie insults."""
-        parts = [self._margins(words[k : k + WORDS_AT_ONCE]) for k in range(0, len(words), WORDS_AT_ONCE)]
+        parts = [self._margins(part) for part in _parts(words)]
         return np.concatenate(parts) if parts else np.empty(0)
 
     def _margins(self, words: list[str]) -> np.ndarray:
@@ -247,6 +270,12 @@ def train_toxicity(labelled: DataFrame, text_column: str, label_column: str, max
     return fit_toxicity([list(w) for w in found["words"]], found["toxic"].to_numpy(dtype=bool))
 
 
+def train_from_labels(docs: DataFrame, labels: DataFrame, label_column: str, max_per_class: int = MAX_DOCUMENTS_PER_CLASS) -> ToxicityModel:
+    """Train on a bounded sample of ``docs`` (doc_id, text) that ``labels`` (doc_id, label) marks."""
+    sample = labelled_texts(docs, labels, label_column, max_per_class, per_label=True)
+    return train_toxicity(materialize(docs.sparkSession, sample, "toxicity-sample"), "text", label_column, max_per_class)
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text", score_column: str = "score") -> DataFrame:
     """Add the toxicity of every whole text, from 0 to 1; a null, empty or wordless text scores as clean.
 
@@ -258,12 +287,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model, known = shared.value, {}
         for texts in batches:
-            documents = [words_of(t) for t in texts]
-            if len(known) > CACHED_WORDS:
-                known = {}
-            new = list({w for words in documents for w in words if w not in known})
-            known.update(zip(new, model.word_margins(new).tolist()))
-            worst = np.array([max((known[w] for w in words), default=-1.0) for words in documents])
-            yield pd.Series(model.probability(worst))
+            worst = []
+            for start in range(0, len(texts), TEXTS_AT_ONCE):
+                documents = [words_of(t) for t in texts.iloc[start : start + TEXTS_AT_ONCE]]
+                if len(known) > CACHED_WORDS:
+                    known = {}
+                new = list({w for words in documents for w in words if w not in known})
+                known.update(zip(new, model.word_margins(new).tolist()))
+                worst += [max((known[w] for w in words), default=-1.0) for words in documents]
+            yield pd.Series(model.probability(np.array(worst)))
 
     return docs.withColumn(score_column, score(F.col(text_column)))
