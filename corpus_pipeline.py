@@ -14,21 +14,20 @@ from frostline.llm.tokens import default_tokenizer
 from frostline.session import materialize
 
 
-def _labelled(spark: SparkSession, folder: str, label: str) -> DataFrame:
-    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return documents.join(spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", label), "doc_id")
+def _training_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that the toxicity model does not reject."""
-    model = toxicity.train_toxicity(_labelled(spark, folder, "toxic"), "text", "toxic")
+    model = toxicity.train_from_labels(*_training_tables(spark, folder), "toxic")
     scored = toxicity.score_toxicity(docs, model, score_column="_toxicity")
     return scored.where(F.col("_toxicity") < toxicity.THRESHOLD).select(docs.columns)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that the quality model does not reject."""
-    model = quality.train_quality(_labelled(spark, folder, "quality"), "text", "quality")
+    model = quality.train_from_labels(*_training_tables(spark, folder), "quality")
     scored = quality.score_quality(docs, model, score_column="_quality")
     return scored.where(F.col("_quality") >= quality.THRESHOLD).select(docs.columns)
 
