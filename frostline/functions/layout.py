@@ -38,6 +38,11 @@ STATE_POS, STATE_LEN = 39, 2
 INTEGER_FIELD = r"^ *-?[0-9]+ *\z"
 # A plain decimal number, such as 39.7392, -105 or .5.
 DECIMAL_FIELD = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
+# A whole line as nearly all are: a year of four digits and right-aligned values. One pass finds it well-formed.
+_USUAL_VALUE = "(?> {4}[0-9]| {3}[-0-9][0-9]| {2}[-0-9][0-9]{2}| [-0-9][0-9]{3}|[-0-9][0-9]{4})"
+USUAL_LINE = rf"(?s)^.{{11}}[0-9]{{4}}.{{6}}(?:{_USUAL_VALUE}.{{3}}){{31}}"
+# The value of each day that passed its checks, found by its quality flag.
+PASSED_VALUE = r"(?s)\G(?:.{6}[^ \x00].)*+(.{5}).[ \x00]."
 # All 31 value fields of a line, each followed by '|' (see values_joined_sql).
 ALL_VALUE_FIELDS = r"^(?: *-?[0-9]+ *\|){31}\z"
 
@@ -135,15 +140,41 @@ def bad_value_sql(line: str = "line") -> str:
     return f"(NOT {values_joined_sql(line)} RLIKE {sql_literal(ALL_VALUE_FIELDS)})"
 
 
+def usual_sql(line: str = "line") -> str:
+    """True for most well-formed lines, at half the cost of the full check."""
+    return f"({line} RLIKE {sql_literal(USUAL_LINE)})"
+
+
 def reason_sql(line: str = "line") -> str:
     return (
-        f"CASE WHEN {short_sql(line)} THEN 'short' WHEN {bad_year_sql(line)} THEN 'bad_year' "
+        f"CASE WHEN {usual_sql(line)} THEN NULL WHEN {short_sql(line)} THEN 'short' WHEN {bad_year_sql(line)} THEN 'bad_year' "
         f"WHEN {bad_value_sql(line)} THEN 'bad_value' END"
     )
 
 
 def well_formed_sql(line: str = "line") -> str:
-    return f"(NOT {short_sql(line)} AND NOT {bad_year_sql(line)} AND NOT {bad_value_sql(line)})"
+    return f"({usual_sql(line)} OR (NOT {short_sql(line)} AND NOT {bad_year_sql(line)} AND NOT {bad_value_sql(line)}))"
+
+
+def _slots_text_sql(line: str) -> str:
+    return f"substring({line}, {SLOT_POS}, {SLOT_WIDTH * DAYS})"
+
+
+def values_sql(line: str = "line") -> str:
+    """All 31 day values as an array of integers."""
+    pattern = f"(?s)(.{{{VALUE_LEN}}}).{{{SLOT_WIDTH - VALUE_LEN}}}"
+    return f"try_cast(regexp_extract_all({_slots_text_sql(line)}, '{pattern}', 1) AS ARRAY<INT>)"
+
+
+def flags_sql(offset: int, line: str = "line") -> str:
+    """One of the three flags of all 31 days, as written."""
+    pattern = f"(?s).{{{offset}}}(.).{{{SLOT_WIDTH - offset - 1}}}"
+    return f"regexp_extract_all({_slots_text_sql(line)}, '{pattern}', 1)"
+
+
+def passed_values_sql(line: str = "line") -> str:
+    """The values of the days whose quality flag is a blank or NUL."""
+    return f"try_cast(regexp_extract_all({_slots_text_sql(line)}, {sql_literal(PASSED_VALUE)}, 1) AS ARRAY<INT>)"
 
 
 def catalog_station_sql(line: str = "line") -> str:
@@ -209,21 +240,20 @@ def is_well_formed(line: str = "line") -> Column:
     return F.expr(well_formed_sql(line))
 
 
-def value_array(slots: str = SLOTS) -> Column:
-    """31 day values from a ``slots`` column (see :func:`slots_sql`)."""
-    return F.expr("array(" + ", ".join(slot_value_sql(i, slots) for i in range(DAYS)) + ")")
+def value_array(line: str = "line") -> Column:
+    return F.expr(values_sql(line))
 
 
-def mflag_array(slots: str = SLOTS) -> Column:
-    return F.expr("array(" + ", ".join(slot_mflag_sql(i, slots) for i in range(DAYS)) + ")")
+def mflag_array(line: str = "line") -> Column:
+    return F.expr(flags_sql(MFLAG_OFFSET, line))
 
 
-def qflag_array(slots: str = SLOTS) -> Column:
-    return F.expr("array(" + ", ".join(slot_qflag_sql(i, slots) for i in range(DAYS)) + ")")
+def qflag_array(line: str = "line") -> Column:
+    return F.expr(flags_sql(QFLAG_OFFSET, line))
 
 
-def sflag_array(slots: str = SLOTS) -> Column:
-    return F.expr("array(" + ", ".join(slot_sflag_sql(i, slots) for i in range(DAYS)) + ")")
+def sflag_array(line: str = "line") -> Column:
+    return F.expr(flags_sql(SFLAG_OFFSET, line))
 
 
 def catalog_station_id(line: str = "line") -> Column:
@@ -240,18 +270,3 @@ def longitude(line: str = "line") -> Column:
 
 def state(line: str = "line") -> Column:
     return F.expr(state_sql(line))
-
-
-def slot_columns(values: bool = True, mflags: bool = False, qflags: bool = True, sflags: bool = False, slots: str = SLOTS) -> list[str]:
-    """``selectExpr`` items decoding each slot once from a ``slots`` column: ``v0..v30``, ``m0..``, ``q0..``, ``s0..``."""
-    items = []
-    for i in range(DAYS):
-        if values:
-            items.append(f"{slot_value_sql(i, slots)} AS v{i}")
-        if mflags:
-            items.append(f"{slot_mflag_sql(i, slots)} AS m{i}")
-        if qflags:
-            items.append(f"{slot_qflag_sql(i, slots)} AS q{i}")
-        if sflags:
-            items.append(f"{slot_sflag_sql(i, slots)} AS s{i}")
-    return items

@@ -1,10 +1,8 @@
 """Which days count, and how monthly values are formed from them.
 
-Each rule is written once. The day predicates work on any value and flag
-columns, so they serve both the day table (``where``) and the per-record sums.
-The per-record sums read decoded slot columns ``v0..v30`` and ``q0..q30`` (see
-``layout.slot_columns``): each slot is parsed once, and the sum of 31 explicit
-terms stays inside whole-stage code generation.
+The day predicates serve the day table. The monthly values are sums over a
+column ``passed``, the values of a record's days that passed quality control
+(see ``layout.passed_values_sql``). A null ``passed`` gives a null value.
 """
 
 from __future__ import annotations
@@ -57,20 +55,14 @@ def trunc_div(numerator: Column, denominator: Column) -> Column:
     return F.call_function("div", numerator, denominator)
 
 
-def _count_sql(predicate) -> str:
-    return " + ".join(f"CASE WHEN {predicate(f'v{i}', f'q{i}')} THEN 1 ELSE 0 END" for i in range(layout.DAYS))
+def _over_days(term: str, start: str) -> str:
+    return f"aggregate(passed, {start}, (total, day) -> total + {term})"
 
 
-def _sum_sql(predicate) -> str:
-    return " + ".join(
-        f"CASE WHEN {predicate(f'v{i}', f'q{i}')} THEN CAST(v{i} AS BIGINT) ELSE 0L END" for i in range(layout.DAYS)
-    )
-
-
-SNOW_TOTAL_SQL = _sum_sql(valid_snow_day_sql)
-TEMPERATURE_SUM_SQL = _sum_sql(valid_temperature_day_sql)
-TEMPERATURE_DAYS_SQL = _count_sql(valid_temperature_day_sql)
-SNOW_DAYS_SQL = _count_sql(valid_snow_day_sql)
+SNOW_TOTAL_SQL = _over_days("if(day > 0, day, 0)", "0L")
+SNOW_DAYS_SQL = _over_days("if(day > 0, 1, 0)", "0")
+TEMPERATURE_SUM_SQL = _over_days(f"if(day > {layout.MISSING}, day, 0)", "0L")
+TEMPERATURE_DAYS_SQL = _over_days(f"if(day > {layout.MISSING}, 1, 0)", "0")
 
 
 def snow_total() -> Column:
@@ -88,28 +80,21 @@ def mean_or_zero(total: Column, days: Column) -> Column:
     return F.when(days == 0, F.lit(0).cast("long")).otherwise(trunc_div(total, days.cast("long")))
 
 
-def with_monthly_value(slots: DataFrame, element: str, *keep: str) -> DataFrame:
-    """Add ``value`` to a frame of decoded slots for records of one element."""
-    if element == SNOW:
-        return slots.select(*keep, snow_total().alias("value"))
-    if element in TEMPERATURE_ELEMENTS:
-        total, days = temperature_parts()
-        parts = slots.select(*keep, total.alias("_t"), days.alias("_d"))
-        return parts.select(*keep, mean_or_zero(F.col("_t"), F.col("_d")).alias("value"))
-    raise ValueError(f"no monthly rule for element {element!r}")
-
-
-def with_monthly_value_any(slots: DataFrame, element_col: str, *keep: str) -> DataFrame:
-    """Add ``value`` to decoded slots of mixed report elements, each by its own element's rule."""
+def with_monthly_value(records: DataFrame, elements: tuple[str, ...], *keep: str) -> DataFrame:
+    """Replace ``passed`` by ``value``, each record's by its element's rule; ``element`` must be there for mixed elements."""
+    if elements == (SNOW,):
+        return records.select(*keep, snow_total().alias("value"))
+    if not set(elements) <= set(REPORT_ELEMENTS):
+        raise ValueError(f"no monthly rule for elements {elements!r}")
     total, days = temperature_parts()
-    parts = slots.select(*keep, snow_total().alias("_s"), total.alias("_t"), days.alias("_d"))
-    is_snow = F.col(element_col) == F.lit(SNOW)
-    value = F.when(is_snow, F.col("_s")).otherwise(mean_or_zero(F.col("_t"), F.col("_d")))
-    return parts.select(*keep, value.alias("value"))
+    snow = [F.when(F.col("element") == SNOW, snow_total()).alias("_s")] if SNOW in elements else []
+    parts = records.select(*keep, *snow, total.alias("_t"), days.alias("_d"))
+    mean = mean_or_zero(F.col("_t"), F.col("_d"))
+    return parts.select(*keep, (F.when(F.col("element") == SNOW, F.col("_s")).otherwise(mean) if snow else mean).alias("value"))
 
 
-def usable_days(slots: DataFrame, element_col: str, *keep: str) -> DataFrame:
+def usable_days(records: DataFrame, element_col: str, *keep: str) -> DataFrame:
     """Add ``usable``: how many days of each record enter its monthly value."""
-    parts = slots.select(*keep, F.expr(SNOW_DAYS_SQL).alias("_sd"), F.expr(TEMPERATURE_DAYS_SQL).alias("_td"))
+    parts = records.select(*keep, F.expr(SNOW_DAYS_SQL).alias("_sd"), F.expr(TEMPERATURE_DAYS_SQL).alias("_td"))
     usable = F.when(F.col(element_col) == F.lit(SNOW), F.col("_sd")).otherwise(F.col("_td"))
     return parts.select(*keep, usable.alias("usable"))

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions import layout, rules
 from frostline.operators import joins
-from frostline.operators.days import day_table
-from frostline.operators.monthly import decoded_slots, filter_elements
+from frostline.operators.monthly import filter_elements, passed_days
 from frostline.sources.observations import well_formed_lines
 
 
@@ -71,18 +70,14 @@ def orphan_observations(lines: DataFrame, stations: DataFrame) -> DataFrame:
     return joins.drop_listed(per_station, stations.select("station_id"))
 
 
-def _slot_count_sql(predicate) -> str:
-    return " + ".join(f"CASE WHEN {predicate(f'v{i}', f'q{i}')} THEN 1 ELSE 0 END" for i in range(layout.DAYS))
-
-
-_PRESENT_SQL = _slot_count_sql(lambda v, q: f"{v} != {layout.MISSING}")
-_PASSED_SQL = _slot_count_sql(lambda v, q: f"({v} != {layout.MISSING} AND {rules.quality_passed_sql(q)})")
+def _present_sql(days: str) -> str:
+    return f"aggregate({days}, 0, (total, day) -> total + if(day != {layout.MISSING}, 1, 0))"
 
 
 def station_record_coverage(lines: DataFrame) -> DataFrame:
     """Per station and element: records, period of record, present days and quality-passed present days."""
-    slots = decoded_slots(well_formed_lines(lines), element=True)
-    records = slots.selectExpr("station_id", "element", "year", f"{_PRESENT_SQL} AS present", f"{_PASSED_SQL} AS passed")
+    days = passed_days(lines, f"{layout.values_sql()} AS present")
+    records = days.selectExpr("station_id", "element", "year", f"{_present_sql('present')} AS present", f"{_present_sql('passed')} AS passed")
     return records.groupBy("station_id", "element").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("year").alias("first_year"),
@@ -94,7 +89,8 @@ def station_record_coverage(lines: DataFrame) -> DataFrame:
 
 def quality_flag_profile(lines: DataFrame) -> DataFrame:
     """Per element and quality flag character: how many present day values carry it."""
-    days = day_table(lines.select("line"))
+    records = well_formed_lines(lines).select(layout.element().alias("element"), layout.value_array().alias("value"), layout.qflag_array().alias("qflag"))
+    days = records.select("element", F.inline(F.arrays_zip("value", "qflag")))
     return (
         days.where(F.col("value") != layout.MISSING)
         .groupBy("element", "qflag")
@@ -104,8 +100,8 @@ def quality_flag_profile(lines: DataFrame) -> DataFrame:
 
 def empty_month_share(lines: DataFrame) -> DataFrame:
     """Per report element and year: records, and records with no usable day (which count as 0)."""
-    slots = decoded_slots(well_formed_lines(filter_elements(lines, rules.REPORT_ELEMENTS)), element=True)
-    records = rules.usable_days(slots, "element", "element", "year")
+    days = passed_days(filter_elements(lines, rules.REPORT_ELEMENTS))
+    records = rules.usable_days(days, "element", "element", "year")
     return records.groupBy("element", "year").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum(F.when(F.col("usable") == 0, F.lit(1)).otherwise(F.lit(0))).cast("long").alias("empty"),

@@ -74,7 +74,7 @@ def temperature_anomaly(lines: DataFrame, membership: DataFrame, element: str =
     members = membership.select("station_id", "scope").distinct()
     listed = joins.keep_listed(with_station(monthly.filter_element(lines.select("line"), element)), members).drop("station_id")
     total, count = rules.temperature_parts()
-    records = monthly.decoded_slots(well_formed_lines(listed)).select("station_id", "year", "month", total.alias("total"), count.alias("days"))
+    records = monthly.passed_days(listed, checked=False).select("station_id", "year", "month", total.alias("total"), count.alias("days"))
     months = records.groupBy("station_id", "month", "year").agg(F.sum("total").alias("total"), F.sum("days").alias("days"))
     # Filtering the sums, not the records, keeps the 31-day expressions from being written out twice.
     months = months.where("days > 0")

@@ -24,36 +24,41 @@ def filter_elements(lines: DataFrame, elements: tuple[str, ...]) -> DataFrame:
     return lines.where(layout.element().isin(*elements))
 
 
-def decoded_slots(records: DataFrame, *keep: str, element: bool = False) -> DataFrame:
-    """Header columns plus each slot's value and quality flag, decoded once (``v0..v30``, ``q0..q30``)."""
-    items = list(keep) + list(HEADER_ITEMS)
-    names = list(keep) + ["station_id", "year", "month"]
-    if element:
-        items.append(f"{layout.element_sql()} AS element")
-        names.append("element")
-    cut = records.selectExpr(*items, f"{layout.slots_sql()} AS {layout.SLOTS}")
-    return cut.selectExpr(*names, *layout.slot_columns())
+def passed_days(lines: DataFrame, *keep: str, checked: bool = True) -> DataFrame:
+    """Record header and ``passed``, the values of the days that passed quality control.
+
+    Malformed lines are left out. With ``checked`` false they stay, with a null
+    ``passed``. Use that on lines that a region join has picked: a filter would
+    be moved below the join and run on every line of the archive.
+    """
+    passed = layout.passed_values_sql()
+    if checked:
+        lines = well_formed_lines(lines)
+    else:
+        passed = f"CASE WHEN {layout.well_formed_sql()} THEN {passed} END"
+    return lines.selectExpr(*keep, *HEADER_ITEMS, f"{layout.element_sql()} AS element", f"{passed} AS passed")
 
 
-def monthly_values(lines: DataFrame, element: str, *keep: str) -> DataFrame:
-    """Well-formed records of one element with their monthly value.
+def monthly_values(lines: DataFrame, element: str, *keep: str, checked: bool = True) -> DataFrame:
+    """Records of one element with their monthly value.
 
     Snowfall sums the quality-passed positive days; temperature averages the
     quality-passed non-missing days, truncated toward zero. A record with no
-    such day is 0 and is kept, so it stays in every later denominator.
+    such day is 0 and is kept, so it stays in every later denominator. A
+    malformed line has no row or, with ``checked`` false, a null value.
     """
-    slots = decoded_slots(well_formed_lines(filter_element(lines, element)), *keep)
-    return rules.with_monthly_value(slots, element, *keep, "station_id", "year", "month")
+    records = passed_days(filter_element(lines, element), *keep, checked=checked)
+    return rules.with_monthly_value(records, (element,), *keep, "station_id", "year", "month")
 
 
 def monthly_snowfall(lines: DataFrame) -> DataFrame:
     return monthly_values(lines, rules.SNOW, "file_name", "line_no")
 
 
-def monthly_values_any(lines: DataFrame, elements: tuple[str, ...], *keep: str) -> DataFrame:
-    """Well-formed records of several report elements, each with the monthly value its element's rule gives."""
-    slots = decoded_slots(well_formed_lines(filter_elements(lines, elements)), *keep, element=True)
-    return rules.with_monthly_value_any(slots, "element", *keep, "station_id", "year", "month", "element")
+def monthly_values_any(lines: DataFrame, elements: tuple[str, ...], *keep: str, checked: bool = True) -> DataFrame:
+    """Records of several report elements, each with the monthly value its element's rule gives (see monthly_values)."""
+    records = passed_days(filter_elements(lines, elements), *keep, checked=checked)
+    return rules.with_monthly_value(records, elements, *keep, "station_id", "year", "month", "element")
 
 
 def monthly_temperature(lines: DataFrame, elements: tuple[str, ...] = rules.TEMPERATURE_ELEMENTS) -> DataFrame:

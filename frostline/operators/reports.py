@@ -45,7 +45,7 @@ def climate_report(lines: DataFrame, stations: DataFrame, element: str, scope: s
     """``year, value``: the yearly mean of station-month values of ``element`` over ``scope``."""
     code = element_code(element)
     scoped = report_input(lines.select("line"), stations, element, scope)
-    return yearly.yearly_report(monthly.monthly_values(scoped, code))
+    return yearly.yearly_report(monthly.monthly_values(scoped, code, checked=False))
 
 
 def archive_report(lines: DataFrame, element: str) -> DataFrame:
@@ -77,23 +77,23 @@ def regional_means(
     regions = members.groupBy("station_id").agg(F.collect_set(region).alias("_regions"))
     if joins.fits_broadcast(regions, limit):
         listed = with_station(lines.select("line")).join(F.broadcast(regions), "station_id").drop("station_id")
-        records = monthly.monthly_values_any(listed, elements, "_regions")
+        records = monthly.monthly_values_any(listed, elements, "_regions", checked=False)
         per_region = records.select(F.explode("_regions").alias(region), *keys, "value")
         totals = per_region.groupBy(region, *keys).agg(
-            F.sum("value").cast("long").alias("total"), F.count(F.lit(1)).alias("records")
+            F.sum("value").cast("long").alias("total"), F.count("value").alias("records")
         )
     else:
         listed = joins.keep_listed(with_station(lines.select("line")), members, limit=limit).drop("station_id")
-        records = monthly.monthly_values_any(listed, elements)
+        records = monthly.monthly_values_any(listed, elements, checked=False)
         per_station = records.groupBy("station_id", *keys).agg(
-            F.sum("value").cast("long").alias("total"), F.count(F.lit(1)).alias("records")
+            F.sum("value").cast("long").alias("total"), F.count("value").alias("records")
         )
         totals = (
             per_station.join(members, "station_id")
             .groupBy(region, *keys)
             .agg(F.sum("total").cast("long").alias("total"), F.sum("records").cast("long").alias("records"))
         )
-    return totals.select(
+    return totals.where("records > 0").select(
         region, *keys, "records", rules.trunc_div(F.col("total"), F.col("records")).alias("value")
     )
 
@@ -173,8 +173,8 @@ def latest_climate_report(
     if cutoff is not None:
         delivered = versions.delivered_before(delivered, cutoff)
     scoped = report_input(delivered, stations, element, scope)
-    candidates = monthly.monthly_values(scoped, code, "file_name", "line_no", "ingested_at").withColumn(
+    candidates = monthly.monthly_values(scoped, code, "file_name", "line_no", "ingested_at", checked=False).withColumn(
         "element", F.lit(code)
     )
-    latest = versions.pick_latest(candidates, payload=("value",))
+    latest = versions.pick_latest(candidates, payload=("value",), among=F.col("value").isNotNull())
     return yearly.yearly_report(latest)

@@ -31,9 +31,10 @@ def version_order(*payload: str) -> F.Column:
     )
 
 
-def pick_latest(frame: DataFrame, key: tuple[str, ...] = RECORD_KEY, payload: tuple[str, ...] = ()) -> DataFrame:
-    """One row per key: the row with the latest version order, carrying ``payload`` columns."""
-    chosen = frame.groupBy(*key).agg(F.max(version_order(*payload)).alias("_latest"))
+def pick_latest(frame: DataFrame, key: tuple[str, ...] = RECORD_KEY, payload: tuple[str, ...] = (), among: F.Column | None = None) -> DataFrame:
+    """One row per key: the latest version, carrying ``payload`` columns; they are null where no row is ``among`` the candidates."""
+    order = version_order(*payload)
+    chosen = frame.groupBy(*key).agg(F.max(order if among is None else F.when(among, order)).alias("_latest"))
     fields = ["ingested_at", "file_name", "line_no", *payload]
     return chosen.select(*key, *[F.col(f"_latest.{f}").alias(f) for f in fields])
 

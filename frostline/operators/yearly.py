@@ -9,14 +9,14 @@ from frostline.functions import rules, text
 
 
 def yearly_totals(monthly: DataFrame, *keys: str) -> DataFrame:
-    """Per key and year: 64-bit sum of monthly values and the number of records.
+    """Per key and year: 64-bit sum of monthly values and the number of records; null values count nowhere.
 
     Spark aggregates partially on each partition before the shuffle, so a hot
     station or year sends one row per partition, not its records.
     """
     return monthly.groupBy(*keys, "year").agg(
-        F.sum("value").cast("long").alias("total"), F.count(F.lit(1)).alias("n_months")
-    )
+        F.sum("value").cast("long").alias("total"), F.count("value").alias("n_months")
+    ).where("n_months > 0")
 
 
 def yearly_mean(totals: DataFrame, *keys: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Every malformed line of the input goes to the quarantine table, whatever its
 element or station: a line that lost or gained a character shows neither where
-it belongs. The report itself decodes only the lines of its element and region;
-a malformed one among them adds nothing. The small result is stored in the
-shared folder, and the report file and its line count are made from it.
+it belongs. The report itself decodes only the lines of its element and region.
+One job reads the lines once and stores both: the malformed lines, and the
+monthly value of each line the report counts. All else is made from those.
 """
 
 from __future__ import annotations
@@ -36,24 +36,28 @@ class ReportRun:
     quarantine: DataFrame
 
 
-def yearly_sums(lines: DataFrame, element_code: str) -> DataFrame:
-    """``year, total, n`` over well-formed lines; malformed ones are decoded too, but counted nowhere.
+def counted_values(lines: DataFrame, regions: DataFrame, elements: tuple[str, ...], *keep: str) -> DataFrame:
+    """Lines of the elements in a region: ``_regions``, ``element``, ``year``, ``month`` and ``value``; and all malformed lines.
 
-    Carrying the reason as a value keeps the validation above the region join,
-    where a filter would be pushed below it and run on every line.
+    ``regions`` lists each station's ``_regions`` and must fit a broadcast. A
+    malformed line has its ``reason`` and null instead of regions and value.
     """
-    cut = lines.selectExpr(f"{layout.reason_sql()} AS reason", f"{layout.year_sql()} AS year", f"{layout.slots_sql()} AS {layout.SLOTS}")
-    valued = rules.with_monthly_value(cut.selectExpr("reason", "year", *layout.slot_columns()), element_code, "reason", "year")
+    asked = F.when(layout.element().isin(*elements), layout.station_id())
+    known = lines.select(*keep, "line", asked.alias("station_id")).join(F.broadcast(regions), "station_id", "left")
+    kept = known.where(F.col("_regions").isNotNull() | layout.malformed_reason().isNotNull())
+    tagged = kept.select(*keep, "line", "_regions", layout.malformed_reason().alias("reason"))
     good = F.col("reason").isNull()
-    return valued.groupBy(F.when(good, F.col("year")).alias("year")).agg(
-        F.sum(F.when(good, F.col("value"))).cast("long").alias("total"), F.count(F.lit(1)).alias("n")
-    )
+    fields = {"_regions": F.col("_regions"), "element": layout.element(), "year": layout.year(), "month": layout.month(), "passed": F.expr(layout.passed_values_sql())}
+    records = tagged.select(*keep, F.when(~good, F.col("line")).alias("line"), "reason", *[F.when(good, field).alias(name) for name, field in fields.items()])
+    return rules.with_monthly_value(records, elements, *keep, "line", "reason", "_regions", "element", "year", "month")
+
+
+QUARANTINE_SCHEMA = "file_name STRING, line_no INT, ingested_at TIMESTAMP, line STRING, reason STRING, malformed BOOLEAN"
 
 
-def set_aside(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
-    """Write every malformed line with its reason to a quarantine table and return it."""
-    observations.malformed_lines(lines.select(*QUARANTINE_COLUMNS[:-1])).write.parquet(path)
-    return spark.read.parquet(path)
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The malformed lines that a run has set aside, with their reasons."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path).where("malformed").drop("malformed")
 
 
 def run_climate_report(
@@ -70,8 +74,9 @@ def run_climate_report(
 
     Element and scope are trimmed, lower-cased and checked before anything is
     read. With ``text``, both inputs are plain text files as the archive is
-    downloaded, else Parquet tables. All malformed lines are written to the
-    quarantine table, by default in a fresh folder that the result names. The report is written in full under ``<out_dir>/_staging``
+    downloaded, else Parquet tables. All malformed lines are written to
+    ``quarantine_path``, by default a fresh folder that the result names; read
+    them with :func:`read_quarantine`. The report is written in full under ``<out_dir>/_staging``
     and renamed into place in one step, so its folder is either absent or
     complete. The run fails, leaving the folder as it was, when the folder
     already exists.
@@ -82,46 +87,37 @@ def run_climate_report(
         raise FileExistsError(f"report folder already exists: {path}")
     lines = observations.read_lines(spark, observations_path, text)
     stations = scan_stations(spark, stations_path, text)
-    quarantine_path = quarantine_path or session.new_work_folder(spark, f"quarantine-{element}-{scope}")
-    quarantine = set_aside(spark, lines, quarantine_path)
-    scoped = reports.report_input(lines.select("line"), stations, element, scope)
-    stored = session.materialize(spark, yearly_sums(scoped, reports.element_code(element)), f"report-{element}-{scope}")
-    report = stored.where(F.col("year").isNotNull()).select("year", rules.trunc_div(F.col("total"), F.col("n")).alias("value"))
+    members = scopes.stations_in_scope(stations, scope).select("station_id", F.lit(scope).alias("scope"))
+    run = run_regional_means(spark, lines, members, "scope", elements=(reports.element_code(element),), path=quarantine_path)
+    report = run.means.select("year", "value")
     staged = f"{out_dir.rstrip('/')}/_staging/{element}-{scope}-{uuid.uuid4().hex}"
     report_files.write_report_lines(report, staged)
     if not session.publish(spark, staged, path):
         raise FileExistsError(f"report folder appeared while the run wrote it: {path}")
     written = spark.read.text(path).count()
-    return ReportRun(element, scope, path, quarantine_path, written, report, quarantine)
+    return ReportRun(element, scope, path, run.path, written, report, run.quarantine)
 
 
 @dataclass
 class RegionalRun:
-    """Stored result of a regional run: the means and the quarantined lines of the input."""
+    """Stored result of a regional run: the means, the quarantined lines of the input and their folder."""
 
     means: DataFrame
     quarantine: DataFrame
+    path: str
 
 
-def regional_sums(lines: DataFrame, regions: DataFrame, region: str, elements: tuple[str, ...], by: tuple[str, ...]) -> DataFrame:
-    """``total`` and ``n`` of monthly values per region, element and ``by``; ``regions`` lists each station's ``_regions``."""
-    listed = (
-        monthly.filter_elements(lines.select("line"), elements)
-        .withColumn("station_id", layout.station_id())
-        .join(regions, "station_id")
-        .drop("station_id")
-    )
-    header = [f"{layout.element_sql()} AS element", f"{layout.year_sql()} AS year", f"{layout.month_sql()} AS month"]
-    cut = listed.selectExpr("_regions", f"{layout.reason_sql()} AS reason", *header, f"{layout.slots_sql()} AS {layout.SLOTS}")
-    tagged = cut.selectExpr("_regions", "reason", "element", "year", "month", *layout.slot_columns())
-    valued = rules.with_monthly_value_any(tagged, "element", "reason", "_regions", "element", "year", "month")
-    # A malformed line belongs to no region.
-    good = F.when(F.col("reason").isNull(), F.col("_regions"))
-    return valued.select(F.explode(good).alias(region), "element", *by, "value").groupBy(region, "element", *by).agg(
+def _sums(values: DataFrame, region: str, by: tuple[str, ...]) -> DataFrame:
+    return values.select(F.explode("_regions").alias(region), "element", *by, "value").groupBy(region, "element", *by).agg(
         F.sum("value").cast("long").alias("total"), F.count(F.lit(1)).alias("n")
     )
 
 
+def regional_sums(lines: DataFrame, regions: DataFrame, region: str, elements: tuple[str, ...], by: tuple[str, ...]) -> DataFrame:
+    """``total`` and ``n`` of monthly values per region, element and ``by``; ``regions`` lists each station's ``_regions``."""
+    return _sums(counted_values(lines, regions, elements), region, by)
+
+
 def run_regional_means(
     spark: SparkSession,
     lines: DataFrame,
@@ -130,22 +126,28 @@ def run_regional_means(
     elements: tuple[str, ...] = rules.REPORT_ELEMENTS,
     by: tuple[str, ...] = ("year",),
     limit: int = joins.BROADCAST_ROW_LIMIT,
+    path: str | None = None,
 ) -> RegionalRun:
-    """Regional means, stored in the shared folder, and the quarantine of every malformed line.
+    """Regional means, stored in the shared folder, and the quarantine of every malformed line, under ``path``.
 
     Each line of the elements in a region is decoded once and counted for every
     region of its station. Beyond the broadcast limit the means come from a
-    shuffle join instead.
+    shuffle join instead, and the lines are read a second time for it.
     """
-    quarantine = set_aside(spark, lines, session.new_work_folder(spark, "regional-quarantine"))
+    path = path or session.new_work_folder(spark, "regional-values")
     members = membership.select("station_id", region).distinct()
     regions = members.groupBy("station_id").agg(F.collect_set(region).alias("_regions"))
-    if joins.fits_broadcast(regions, limit):
-        stored = session.materialize(spark, regional_sums(lines, F.broadcast(regions), region, elements, by), "regional")
-        means = stored.select(region, "element", *by, F.col("n").alias("records"), rules.trunc_div(F.col("total"), F.col("n")).alias("value"))
+    small = joins.fits_broadcast(regions, limit)
+    values = counted_values(lines, regions if small else regions.limit(0), elements, *QUARANTINE_COLUMNS[:-2])
+    values.withColumn("malformed", F.col("reason").isNotNull()).write.partitionBy("malformed").parquet(path)
+    schema = values.withColumn("malformed", F.lit(True)).schema
+    stored = spark.read.schema(schema).parquet(path)  # an empty input leaves no file to read the columns from
+    if small:
+        sums = session.materialize(spark, _sums(stored.where("not malformed"), region, by), "regional")
+        means = sums.select(region, "element", *by, F.col("n").alias("records"), rules.trunc_div(F.col("total"), F.col("n")).alias("value"))
     else:
         means = session.materialize(spark, reports.regional_means(lines, members, region, elements, by, limit), "regional")
-    return RegionalRun(means, quarantine)
+    return RegionalRun(means, read_quarantine(spark, path), path)
 
 
 def run_text_reports(

@@ -93,7 +93,7 @@ def start_snow_report(
     scoped = reports.scope_observations(
         monthly.filter_element(lines.select("line"), rules.SNOW), scopes.stations_in_scope(stations, scope)
     )
-    values = monthly.monthly_values(scoped, rules.SNOW)
+    values = monthly.monthly_values(scoped, rules.SNOW, checked=False)
     totals = values.groupBy("year").agg(
         F.sum("value").cast("long").alias("total"), F.count(F.lit(1)).alias("n_months")
     )

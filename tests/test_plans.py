@@ -2,6 +2,7 @@
 
 from frostline import jobs
 from frostline.operators import reports
+from frostline.plans import report_job
 from frostline.sources import archive as tables
 from frostline.sources.stations import parse_stations
 from tests.conftest import archive
@@ -20,8 +21,24 @@ def test_report_plan(spark):
     assert "ReadSchema: struct<line:string>" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     semi_at = plan.index("BroadcastHashJoin")
-    cast_at = plan.find("try_cast(trim(substring(line#", 0)
-    assert cast_at < semi_at, "slot decoding must sit above the semi-join"
+    for work in ("try_cast(", "RLIKE"):
+        assert 0 <= plan.find(work) and plan.rfind(work) < semi_at, f"{work} must sit above the semi-join"
+
+
+def test_lines_of_other_regions_are_not_checked(spark):
+    where = archive("sf0.001")
+    for name in ("format_report", "report_line_count", "snow_report_co_latest", "monthly_series_by_scope", "temperature_anomaly_by_scope"):
+        plan = _plan(getattr(jobs, name)(spark, where))
+        # Below the join on lines stand only the scan and the filter on the element.
+        scan = plan[: plan.index("ReadSchema: struct<" + ("file_name" if "latest" in name else "line:"))]
+        assert "RLIKE" not in scan[scan.rindex("BroadcastHashJoin") :], name
+
+
+def test_a_report_run_reads_the_lines_once(spark):
+    lines = tables.read_table(spark, archive("sf0.001"), "dly_lines")
+    regions = spark.createDataFrame([("USZ00000000", ["co"])], "station_id string, _regions array<string>")
+    plan = _plan(report_job.counted_values(lines, regions, ("SNOW",), "file_name", "line_no", "ingested_at"))
+    assert plan.count("FileScan") == 1
 
 
 def test_partial_aggregation_before_shuffle(spark):
