@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from frostline import session
 from frostline.functions import rules
-from frostline.operators import approx, audits, days, history, monthly, reports, scopes, trends, versions, yearly
+from frostline.operators import approx, audits, days, distances, extremes, history, monthly, reports, scopes, trends, versions, yearly
 from frostline.plans import ingest, latest_table, parameters, report_job, request_batch
 from frostline.sources import archive, observations, report_files
 from frostline.sources.stations import parse_stations
@@ -537,3 +537,25 @@ def report_request_status(spark, archive_dir):
         "request_id", "element", "scope", "status", F.coalesce("lines", F.lit(0)).alias("lines")
     )
 
+
+# Stations in space, seasons and extremes.
+
+
+def station_neighbours(spark, archive_dir):
+    """Each station's ten nearest others within 100 km, the basis for comparing its series."""
+    return distances.station_neighbours(archive.read_station_lines(spark, archive_dir))
+
+
+def temperature_grid(spark, archive_dir):
+    """Monthly temperatures interpolated to a quarter-degree grid over Colorado, for maps and fair averages."""
+    return distances.temperature_grid(_lines(spark, archive_dir), archive.read_station_lines(spark, archive_dir))
+
+
+def outlier_days(spark, archive_dir):
+    """Day values that passed the archive's checks but lie far outside their station's usual range for the month."""
+    return extremes.outlier_days(_lines(spark, archive_dir))
+
+
+def snow_season_by_station(spark, archive_dir):
+    """When each winter's snow began and ended at every station, and how much fell."""
+    return extremes.snow_season_by_station(_lines(spark, archive_dir))

@@ -74,6 +74,18 @@ def test_trend_slopes(spark, folder):
             assert got[scope][1] == pytest.approx(slope, rel=1e-9, abs=1e-9)
 
 
+@pytest.mark.parametrize("folder", ARCHIVES)
+def test_grid_temperatures(spark, folder):
+    where = archive(folder)
+    _, rows = duckdb_rows(where, statements(exact_only=False)["temperature_grid"])
+    expected = {r[:4]: r[4:] for r in rows}
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in jobs.temperature_grid(spark, where).collect()}
+    assert set(got) == set(expected) and len(got) > 100
+    for point, (stations, value) in expected.items():
+        assert got[point][0] == stations
+        assert got[point][1] == pytest.approx(value, rel=1e-9, abs=1e-9)
+
+
 def test_approximate_names_are_known():
     assert APPROXIMATE <= set(statements(exact_only=False))
 
