@@ -1,11 +1,12 @@
 """A persistent table holding only the latest version of each station-month-element record.
 
-Records are dealt into buckets by a hash of their key. A merge rewrites only the
-buckets that the new lines touch, into a folder of its own (``v000001``,
+Each year of records is a bucket, since a delivery holds few different years. A
+merge rewrites only the buckets that the new lines touch, into a folder of its own (``v000001``,
 ``v000002``, ...), and then writes a manifest that says in which folder each
 bucket's newest content lies. The manifest commits the merge: readers always see
 a complete table, a merge that stops part-way leaves a folder that readers
-ignore, and merging the same lines again yields the same rows.
+ignore, and merging the same lines again yields the same rows. Folders that no
+bucket lies in any more can be expired (see :func:`unused_folders`).
 """
 
 from __future__ import annotations
@@ -21,8 +22,6 @@ from frostline.operators import versions
 COLUMNS = ("station_id", "year", "month", "element", "file_name", "line_no", "ingested_at", "line")
 KEY = ("station_id", "year", "month", "element")
 MANIFEST = "_manifest"
-# Fixed for a table's lifetime; a merge reads and writes this fraction of it at least.
-BUCKETS = 16
 
 
 def snapshots(spark: SparkSession, table: str) -> list[int]:
@@ -52,9 +51,16 @@ def read_latest(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.read.parquet(*folders.values()).select(*COLUMNS) if folders else None
 
 
+def unused_folders(spark: SparkSession, table: str) -> list[str]:
+    """Buckets of earlier merges that a later one has replaced, for the store to expire once no reader is left on them."""
+    in_use = set(bucket_folders(spark, table).values())
+    every = [f"{snapshot_path(table, n)}/{name}" for n in snapshots(spark, table) for name in session.list_names(spark, snapshot_path(table, n)) if name.startswith("bucket=")]
+    return [folder for folder in every if folder not in in_use]
+
+
 def merge_lines(spark: SparkSession, table: str, lines: DataFrame) -> str:
     """Merge delivered lines into ``table``; returns the folder with the buckets that changed."""
-    bucket = F.pmod(F.xxhash64(*KEY), F.lit(BUCKETS)).cast("int").alias("bucket")
+    bucket = F.col("year").alias("bucket")
     incoming = session.materialize(spark, versions.latest_records(lines).select(*COLUMNS, bucket), "incoming-records")
     touched = sorted(row.bucket for row in incoming.select("bucket").distinct().collect())
     folders, committed = bucket_folders(spark, table), snapshots(spark, table)
@@ -67,7 +73,8 @@ def merge_lines(spark: SparkSession, table: str, lines: DataFrame) -> str:
     if current:
         candidates = candidates.unionByName(spark.read.parquet(*current).select(*COLUMNS))
     merged = versions.pick_latest(candidates, payload=("line",)).select(*COLUMNS, bucket)
-    merged.write.partitionBy("bucket").parquet(path)
+    # One task per small year, several for a large one.
+    merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
     places = {b: int(folder.rsplit("/", 2)[1][1:]) for b, folder in folders.items()} | {b: number for b in touched}
     session.write_marker(spark, f"{path}/{MANIFEST}", json.dumps(places))
     return path

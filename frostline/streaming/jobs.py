@@ -90,12 +90,13 @@ def start_snow_report(
     Spark keeps the per-year sums in the checkpointed state store and emits the
     years a batch changed, which the epoch sink stores.
     """
+    epochs.compact(lines.sparkSession, table, REPORT_SCHEMA, ("year",), ("total", "n_months"))
     scoped = reports.scope_observations(
         monthly.filter_element(lines.select("line"), rules.SNOW), scopes.stations_in_scope(stations, scope)
     )
     values = monthly.monthly_values(scoped, rules.SNOW, checked=False)
     totals = values.groupBy("year").agg(
-        F.sum("value").cast("long").alias("total"), F.count(F.lit(1)).alias("n_months")
+        F.sum("value").cast("long").alias("total"), F.count("value").alias("n_months")
     )
     return (
         _writer(totals, checkpoint, available_now, mode="update")
@@ -105,7 +106,7 @@ def start_snow_report(
 
 
 def read_snow_report(spark: SparkSession, table: str) -> DataFrame:
-    current = epochs.read_current(spark, table, REPORT_SCHEMA, ("year",), ("total", "n_months"))
+    current = epochs.read_current(spark, table, REPORT_SCHEMA, ("year",), ("total", "n_months")).where("n_months > 0")
     return current.select("year", rules.trunc_div(F.col("total"), F.col("n_months")).alias("value"))
 
 
@@ -150,6 +151,7 @@ COUNTS_SCHEMA = "day DATE, element STRING, lines BIGINT"
 
 def start_ingest_counts(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Running count of well-formed lines per landing day (UTC) and element code, late lines included."""
+    epochs.compact(lines.sparkSession, table, COUNTS_SCHEMA, ("day", "element"), ("lines",))
     landed = observations.well_formed_lines(lines.where(F.col("ingested_at").isNotNull()))
     counts = landed.groupBy(utc_day(F.col("ingested_at")).alias("day"), layout.element().alias("element")).agg(
         F.count(F.lit(1)).alias("lines")

@@ -8,7 +8,7 @@ from frostline import jobs
 from frostline.plans import ingest, latest_table
 from frostline.sources import archive as tables
 from frostline.sources.stations import parse_stations
-from frostline.streaming import jobs as streams
+from frostline.streaming import epochs, jobs as streams
 from tests.conftest import archive
 
 
@@ -116,3 +116,20 @@ def test_watermark_drops_a_line_landing_too_late(spark, tmp_path):
     rows = {(r.station_id, r.total) for r in spark.read.parquet(f"{out}/windows").collect()}
     assert (fixtures.station_id(1), 10) in rows
     assert all(station != fixtures.station_id(2) for station, _ in rows)
+
+
+def test_compacted_epochs_read_the_same(spark, tmp_path):
+    table, schema = str(tmp_path / "counts"), "day INT, lines BIGINT"
+    for epoch in range(6):
+        rows = spark.createDataFrame([(epoch % 3, 10 * epoch), (9, epoch)], schema)
+        epochs.write_epoch(rows, epoch, table)
+    read = lambda: _rows(epochs.read_current(spark, table, schema, ("day",), ("lines",)))
+    before = read()
+    assert epochs.compact(spark, table, schema, ("day",), ("lines",), at_least=6)
+    assert not epochs.compact(spark, table, schema, ("day",), ("lines",), at_least=6)
+    assert len(epochs.committed_paths(spark, table)) == 1 and read() == before
+    # A replayed old batch changes nothing, a new one counts.
+    epochs.write_epoch(spark.createDataFrame([(9, 5)], schema), 5, table)
+    assert read() == before
+    epochs.write_epoch(spark.createDataFrame([(9, 77)], schema), 6, table)
+    assert len(epochs.committed_paths(spark, table)) == 2 and read() != before

@@ -49,3 +49,16 @@ def test_a_merge_leaves_other_buckets_alone(spark, tmp_path):
     assert set(before) == set(after)
     assert sum(before[b] != after[b] for b in before) == 1
     assert latest_table.read_latest(spark, table).count() == 60
+
+
+def test_a_delivery_of_one_month_rewrites_one_year(spark, tmp_path):
+    table = str(tmp_path / "latest")
+    lines = [("archive/a.dly", y, None, fixtures.record_line(k, y, 1, "SNOW", {1: 5})) for k, y in enumerate(range(1990, 2010), start=1)]
+    latest_table.merge_lines(spark, table, _frame(spark, lines))
+    before = latest_table.bucket_folders(spark, table)
+    update = [("feed/a.dly", k, datetime(2025, 5, 1), fixtures.record_line(k, 2009, 2, "SNOW", {1: 7})) for k in range(1, 101)]
+    latest_table.merge_lines(spark, table, _frame(spark, update))
+    after = latest_table.bucket_folders(spark, table)
+    assert [b for b in before if before[b] != after[b]] == [2009]
+    assert latest_table.unused_folders(spark, table) == [before[2009]]
+    assert latest_table.read_latest(spark, table).count() == 120
