@@ -47,11 +47,6 @@ PASSED_VALUE = r"(?s)\G(?:.{6}[^ \x00].)*+(.{5}).[ \x00]."
 ALL_VALUE_FIELDS = r"^(?: *-?[0-9]+ *\|){31}\z"
 
 
-def slot_start(i: int) -> int:
-    """1-based position of day slot ``i`` (0 to 30, day ``i + 1``)."""
-    return SLOT_POS + SLOT_WIDTH * i
-
-
 def sql_literal(text: str) -> str:
     """A SQL string literal; NUL and other control characters are written as escapes."""
     out = []
