@@ -3,8 +3,8 @@
 A text is cut into leaves of some hundred characters, always where a blank
 follows a word, since no token spans that place. A segment tree keeps the number
 of characters and tokens below every node. An edit tokenises only the leaves it
-touches and one more on each side, whose outer borders it cannot have moved, and
-updates the sums from there to the root.
+touches and one more on each side, whose outer borders it cannot have moved,
+cuts that region into leaves again and updates the sums from there to the root.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostline.llm.tokens import load_encoding, read_vocabulary
+from frostline.llm.tokens import encode, load_encoding, read_vocabulary
 
 LEAF_CHARS = 128
 BORDER = re.compile(r"(?<=\S)(?=[ \n])")
@@ -25,6 +25,26 @@ TREE_TYPE = "array<array<int>>"
 EDIT_TYPE = "array<struct<start:int,deleted:int,inserted:string>>"
 
 
+def _leaves(text: str, encoding) -> np.ndarray:
+    """Characters (row 0) and tokens (row 1) of each leaf; an empty text is one empty leaf."""
+    cuts, at = [0], LEAF_CHARS
+    while (found := BORDER.search(text, at)) and found.start() < len(text):
+        cuts.append(found.start())
+        at = found.start() + LEAF_CHARS
+    cuts.append(len(text))
+    return np.array([(b - a, len(encode(encoding, text[a:b]))) for a, b in zip(cuts, cuts[1:])], dtype=np.int64).T
+
+
+def _sums_over(leaves: np.ndarray) -> np.ndarray:
+    size = 1 << max(0, leaves.shape[1] - 1).bit_length()
+    sums = np.zeros((2, 2 * size), dtype=np.int64)
+    sums[:, size : size + leaves.shape[1]] = leaves
+    while size > 1:
+        sums[:, size // 2 : size] = sums[:, size : 2 * size : 2] + sums[:, size + 1 : 2 * size : 2]
+        size //= 2
+    return sums
+
+
 class TokenTree:
     """Heap-ordered sums: node 1 is the root, ``k`` has the children ``2k`` and ``2k + 1``; row 0 counts characters, row 1 tokens."""
 
@@ -33,18 +53,7 @@ class TokenTree:
 
     @classmethod
     def build(cls, text: str, encoding) -> TokenTree:
-        cuts, at = [0], LEAF_CHARS
-        while (found := BORDER.search(text, at)) and found.start() < len(text):
-            cuts.append(found.start())
-            at = found.start() + LEAF_CHARS
-        cuts.append(len(text))
-        size = 1 << (len(cuts) - 2).bit_length()
-        sums = np.zeros((2, 2 * size), dtype=np.int64)
-        for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            sums[:, size + k] = b - a, len(encoding.encode_ordinary(text[a:b]))
-        for k in range(size - 1, 0, -1):
-            sums[:, k] = sums[:, 2 * k] + sums[:, 2 * k + 1]
-        return cls(sums)
+        return cls(_sums_over(_leaves(text, encoding)))
 
     @property
     def tokens(self) -> int:
@@ -70,8 +79,13 @@ class TokenTree:
         last, high = self._leaf_at(min(high + int(self.sums[0, last]), max(len(text) - 1, 0)))
         high += int(self.sums[0, last])
         region = text[low:start] + inserted + text[stop:high]
+        leaves, size = _leaves(region, encoding), self.sums.shape[1] // 2
+        if leaves.shape[1] > last - first + 1:  # more leaves than before: the tree is laid out anew, without tokenising the rest
+            every = np.hstack([self.sums[:, size:first], leaves, self.sums[:, last + 1 :]])
+            self.sums = _sums_over(every[:, every[0] > 0])
+            return text[:start] + inserted + text[stop:], len(region)
         self.sums[:, first : last + 1] = 0
-        self.sums[:, first] = len(region), len(encoding.encode_ordinary(region))
+        self.sums[:, first : first + leaves.shape[1]] = leaves
         while first > 1:
             first, last = first // 2, last // 2
             below = self.sums[:, 2 * first : 2 * last + 2]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from frostline.llm import decontamination, fingerprints, html_text, jobs, near_duplicates, packing, quality, sharding, token_trees, toxicity, urls
 from frostline.llm.html_samples import DROPPED, sample_pages
-from frostline.llm.tokens import default_tokenizer, load_encoding, read_vocabulary
+from frostline.llm.tokens import default_tokenizer, encode, load_encoding, read_vocabulary
 
 SYLLABLES = ["ra", "ten", "lo", "mi", "sor", "ka", "ve", "du", "pen", "ist"]
 # Texts that any column may hold: null, empty, blank, one word, repeated, very long, without blanks, other scripts.
@@ -198,13 +198,24 @@ def test_token_trees_count_as_a_full_encoding_does():
     encoding, rng = load_encoding(read_vocabulary(default_tokenizer())), random.Random(5)
     for start in [t or "" for t in ODD] + [prose(k, 400) for k in range(6)]:
         text, tree = start, token_trees.TokenTree.build(start, encoding)
-        assert tree.tokens == len(encoding.encode_ordinary(text))
+        assert tree.tokens == len(encode(encoding, text))
         for _ in range(12):
             a, n = rng.randint(0, len(text)), rng.choice([0, 1, 9, 700])
-            put = rng.choice(["", " ", "  \n ", "x", "'s", prose(rng.randint(0, 99), 60)])
+            put = rng.choice(["", " ", "  \n ", "x", "'s", "<|endoftext|>", prose(rng.randint(0, 99), 60)])
             expected = text[:a] + put + text[a + n :]
             text, tokenised = tree.edit(text, a, n, put, encoding)
-            assert text == expected and tree.tokens == len(encoding.encode_ordinary(text))
+            assert text == expected and tree.tokens == len(encode(encoding, text))
+
+
+def test_the_last_edit_at_one_place_costs_as_little_as_the_first():
+    encoding = load_encoding(read_vocabulary(default_tokenizer()))
+    text = prose(3, 15_000)
+    tree, costs = token_trees.TokenTree.build(text, encoding), []
+    for k in range(200):
+        text, tokenised = tree.edit(text, 50_000 + k, 0, "x "[k % 2], encoding)
+        costs.append(tokenised)
+    assert tree.tokens == len(encode(encoding, text))
+    assert max(costs) < 3 * costs[0]
 
 
 def test_recount_table_with_null_edits(spark):
