@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from frostline import session
 from frostline.functions import rules
-from frostline.operators import approx, audits, days, distances, extremes, history, monthly, reports, scopes, trends, versions, yearly
-from frostline.plans import ingest, latest_table, parameters, report_job, request_batch
+from frostline.operators import approx, audits, breaks, days, distances, extremes, history, monthly, reports, scopes, trends, versions, yearly
+from frostline.plans import ingest, latest_table, parameters, recovery, report_job, request_batch, station_archive
 from frostline.sources import archive, observations, report_files
 from frostline.sources.stations import parse_stations
 
@@ -396,6 +396,21 @@ def load_monthly_records(spark, archive_dir):
     return ingest.read_records(spark, path)
 
 
+def recover_damaged_lines(spark, archive_dir):
+    """Loads the records, then adds those that damaged lines still hold: run together, cut short or shifted by a mark."""
+    path = session.new_work_folder(spark, "records")
+    lines = _lines(spark, archive_dir)
+    ingest.write_ingest(lines, path)
+    return recovery.recover_lines(spark, path, lines)
+
+
+def publish_station_files(spark, archive_dir):
+    """Writes one clean text file per station, each record once in its latest version; returns the numbered lines."""
+    lines = _lines(spark, archive_dir)
+    _write_quarantine(spark, lines, "station-files")
+    return station_archive.publish_station_files(spark, lines, session.new_work_folder(spark, "station-files"))
+
+
 def records_per_file(spark, archive_dir):
     """Per delivered file: rows, distinct line numbers, malformed rows and first landing time."""
     return audits.records_per_file(_lines(spark, archive_dir))
@@ -509,6 +524,27 @@ def streaming_all_reports(spark, archive_dir):
     return streams.read_all_reports(spark, table)
 
 
+def reports_from_revisions(spark, archive_dir):
+    """Keeps all 20 regional reports right while records are delivered again, each counted in its latest version."""
+    from frostline.streaming import jobs as streams
+
+    table, checkpoint, root = _stream_folders(spark, "stream-revised-reports")
+    lines = archive.stream_dly_lines(spark, archive_dir)
+    streams.start_revised_reports(
+        lines, _stations(spark, archive_dir), f"{root}/records", table, checkpoint, f"{root}/quarantine"
+    ).awaitTermination()
+    return streams.read_revised_reports(spark, table)
+
+
+def streaming_feed_sessions(spark, archive_dir):
+    """Each station's deliveries in unbroken stretches, so that outages of the feed show as gaps."""
+    from frostline.streaming import jobs as streams
+
+    table, checkpoint, _ = _stream_folders(spark, "stream-sessions")
+    streams.start_feed_sessions(archive.stream_dly_lines(spark, archive_dir), table, checkpoint).awaitTermination()
+    return streams.read_feed_sessions(spark, table)
+
+
 def streaming_ingest_counts_by_day(spark, archive_dir):
     """Running count of well-formed lines per UTC landing day and element code."""
     from frostline.streaming import jobs as streams
@@ -559,3 +595,11 @@ def outlier_days(spark, archive_dir):
 def snow_season_by_station(spark, archive_dir):
     """When each winter's snow began and ended at every station, and how much fell."""
     return extremes.snow_season_by_station(_lines(spark, archive_dir))
+
+
+def homogenised_temperature(spark, archive_dir):
+    """Monthly temperatures with the jumps of moved or replaced thermometers taken out; the jumps go to their own table."""
+    values, neighbours = distances.monthly_temperatures(_lines(spark, archive_dir)), distances.station_neighbours(archive.read_station_lines(spark, archive_dir))
+    values = session.materialize(spark, values, "monthly-temperatures")
+    found = session.materialize(spark, breaks.find_breaks(values, neighbours), "temperature-breaks")
+    return breaks.adjust(values, found)

@@ -28,6 +28,8 @@ RECORD_COLUMNS = (
 )
 QUARANTINE_COLUMNS = ("file_name", "line_no", "ingested_at", "line", "reason")
 RECORD, QUARANTINE = "record", "quarantine"
+# Records found in damaged lines after the ingest (see ``recovery``).
+RECOVERED = "recovered"
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -63,7 +65,7 @@ def write_ingest(lines: DataFrame, path: str, mode: str = "errorifexists") -> No
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     frame = spark.read.parquet(path)
-    return frame.where(F.col("status") == RECORD).select(*RECORD_COLUMNS)
+    return frame.where(F.col("status").isin(RECORD, RECOVERED)).select(*RECORD_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:

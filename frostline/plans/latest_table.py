@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from frostline import session
 from frostline.operators import versions
 
-COLUMNS = ("station_id", "year", "month", "element", "file_name", "line_no", "ingested_at", "line")
-KEY = ("station_id", "year", "month", "element")
+COLUMNS = ("station_id", "year", "month", "element", "file_name", "line_no", "ingested_at")
 MANIFEST = "_manifest"
 
 
@@ -46,9 +45,9 @@ def bucket_folders(spark: SparkSession, table: str) -> dict[int, str]:
     return {int(bucket): f"{snapshot_path(table, number)}/bucket={bucket}" for bucket, number in places.items()}
 
 
-def read_latest(spark: SparkSession, table: str) -> DataFrame | None:
+def read_latest(spark: SparkSession, table: str, payload: tuple[str, ...] = ("line",)) -> DataFrame | None:
     folders = bucket_folders(spark, table)
-    return spark.read.parquet(*folders.values()).select(*COLUMNS) if folders else None
+    return spark.read.parquet(*folders.values()).select(*COLUMNS, *payload) if folders else None
 
 
 def unused_folders(spark: SparkSession, table: str) -> list[str]:
@@ -60,19 +59,25 @@ def unused_folders(spark: SparkSession, table: str) -> list[str]:
 
 def merge_lines(spark: SparkSession, table: str, lines: DataFrame) -> str:
     """Merge delivered lines into ``table``; returns the folder with the buckets that changed."""
+    return merge_records(spark, table, versions.keyed_records(lines))
+
+
+def merge_records(spark: SparkSession, table: str, records: DataFrame, payload: tuple[str, ...] = ("line",)) -> str:
+    """Merge records with their delivery columns and ``payload``, which must be the same columns in every merge of a table."""
     bucket = F.col("year").alias("bucket")
-    incoming = session.materialize(spark, versions.latest_records(lines).select(*COLUMNS, bucket), "incoming-records")
+    latest = versions.pick_latest(records, payload=payload)
+    incoming = session.materialize(spark, latest.select(*COLUMNS, *payload, bucket), "incoming-records")
     touched = sorted(row.bucket for row in incoming.select("bucket").distinct().collect())
     folders, committed = bucket_folders(spark, table), snapshots(spark, table)
     number = (committed[-1] if committed else 0) + 1
     while session.path_exists(spark, snapshot_path(table, number)):
         number += 1
     path = snapshot_path(table, number)
-    candidates = incoming.select(*COLUMNS)
+    candidates = incoming.select(*COLUMNS, *payload)
     current = [folders[b] for b in touched if b in folders]
     if current:
-        candidates = candidates.unionByName(spark.read.parquet(*current).select(*COLUMNS))
-    merged = versions.pick_latest(candidates, payload=("line",)).select(*COLUMNS, bucket)
+        candidates = candidates.unionByName(spark.read.parquet(*current).select(*COLUMNS, *payload))
+    merged = versions.pick_latest(candidates, payload=payload).select(*COLUMNS, *payload, bucket)
     # One task per small year, several for a large one.
     merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
     places = {b: int(folder.rsplit("/", 2)[1][1:]) for b, folder in folders.items()} | {b: number for b in touched}

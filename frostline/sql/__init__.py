@@ -17,7 +17,7 @@ SHARED = "records"
 # floating-point fit; they are compared within a tolerance, not listed as exact.
 APPROXIMATE = frozenset({
     "approx_stations_per_year", "approx_median_monthly_snowfall", "warming_trend_by_scope", "snow_temperature_relation_by_scope",
-    "temperature_grid",
+    "temperature_grid", "homogenised_temperature",
 })
 
 

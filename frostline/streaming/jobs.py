@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from frostline import session
 from frostline.functions import layout, rules
 from frostline.operators import joins, monthly, reports, scopes
 from frostline.plans import ingest, latest_table, report_job
@@ -192,3 +193,73 @@ def start_windowed_snowfall(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "station_id", "year", "month", "records", "total"
     )
     return _writer(flat, checkpoint, available_now).format("parquet").start(table)
+
+
+REVISED_SCHEMA = "element STRING, scope STRING, year INT, records BIGINT, total BIGINT"
+
+
+def start_revised_reports(
+    lines: DataFrame, stations: DataFrame, records: str, table: str, checkpoint: str, quarantine: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keep all regional reports right while records are delivered again: each counts once, in its latest version.
+
+    ``records`` holds the monthly value of the latest version of each record,
+    one bucket per year. A batch is merged into it, and the years it touched are
+    summed anew. So a newer version takes the older one's place in the sums, an
+    older one that comes late changes nothing, and a replayed batch gives the
+    same sums again.
+    """
+    spark = lines.sparkSession
+    epochs.compact(spark, table, REVISED_SCHEMA, ("element", "scope", "year"), ("records", "total"))
+    regions = session.materialize(
+        spark, scopes.station_scope_membership(stations).groupBy("station_id").agg(F.collect_set("scope").alias("_regions")), "station-regions"
+    )
+    delivery = QUARANTINE_COLUMNS[:-2]
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        keyed = batch.withColumn("station", layout.station_id())
+        values = session.materialize(
+            spark, report_job.counted_values(keyed, regions, rules.REPORT_ELEMENTS, *delivery, "station"), "delivered-values"
+        )
+        epochs.write_epoch(values.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS), batch_id, quarantine)
+        counted = values.where("reason IS NULL").withColumnRenamed("station", "station_id")
+        if counted.isEmpty():
+            return
+        changed = spark.read.parquet(latest_table.merge_records(spark, records, counted, payload=("value",)))
+        per_region = changed.join(F.broadcast(regions), "station_id").select("element", F.explode("_regions").alias("scope"), "year", "value")
+        sums = per_region.groupBy("element", "scope", "year").agg(F.count(F.lit(1)).alias("records"), F.sum("value").alias("total"))
+        epochs.write_epoch(sums, batch_id, table)
+
+    return _writer(lines, checkpoint, available_now).foreachBatch(merge).start()
+
+
+def read_revised_reports(spark: SparkSession, table: str) -> DataFrame:
+    """``element, scope, year, records, value`` of all reports as of the last finished batch."""
+    current = epochs.read_current(spark, table, REVISED_SCHEMA, ("element", "scope", "year"), ("records", "total"))
+    return current.select(F.lower("element").alias("element"), "scope", "year", "records", rules.trunc_div(F.col("total"), F.col("records")).alias("value"))
+
+
+SESSIONS_SCHEMA = "station_id STRING, first_at TIMESTAMP, last_at TIMESTAMP, lines BIGINT"
+
+
+def start_feed_sessions(lines: DataFrame, table: str, checkpoint: str, pause_hours: int = 48, available_now: bool = True) -> StreamingQuery:
+    """Split each station's deliveries into stretches without a pause longer than ``pause_hours``.
+
+    Spark keeps one row of state per stretch. There is no watermark, so a line
+    that lands late still counts and may join two stretches into one.
+    """
+    landed = observations.well_formed_lines(lines.where(F.col("ingested_at").isNotNull()))
+    # A line that lands exactly when the gap is over still belongs to the session.
+    stretch = F.session_window("ingested_at", f"{pause_hours} hours")
+    stretches = landed.groupBy(layout.station_id().alias("station_id"), stretch).agg(
+        F.min("ingested_at").alias("first_at"), F.max("ingested_at").alias("last_at"), F.count(F.lit(1)).alias("lines")
+    )
+    return (
+        _writer(stretches.drop("session_window"), checkpoint, available_now, mode="complete")
+        .foreachBatch(lambda batch, batch_id: epochs.write_epoch(batch, batch_id, table))
+        .start()
+    )
+
+
+def read_feed_sessions(spark: SparkSession, table: str) -> DataFrame:
+    return epochs.read_newest(spark, table, SESSIONS_SCHEMA)
