@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 # With 128 samples the standard error of a likeness is at most 0.045.
 SAMPLES = 128
-# Samples drawn in one aggregation; more would make its generated code too long to be compiled.
-SAMPLES_AT_ONCE = 32
+# Samples drawn in one aggregation; with more, the generated code grows so long that it runs slower.
+SAMPLES_AT_ONCE = 8
 # A draw has 21 bits, three to a hash.
 DRAW_BITS = 21
 # Fixed-point form of a sample's value: 23 binary places above -100.
@@ -65,6 +65,7 @@ def sample_texts(texts: DataFrame, keys: list[str], text_column: str = "text", s
 
     ``keys`` identify a row. Equal texts have equal fingerprints; words are what
     white space separates, as written. Null, empty and blank texts are alike.
+    Texts that are already partitioned by some of the ``keys`` are not shuffled.
     """
     words = texts.select(*keys, F.explode(_weighted_words(F.col(text_column))).alias("_w"))
     words = words.select(*keys, F.col("_w.word").alias("_word"), F.ln(F.col("_w.count").cast("double")).alias("_log"))
