@@ -86,6 +86,15 @@ def test_grid_temperatures(spark, folder):
         assert got[point][1] == pytest.approx(value, rel=1e-9, abs=1e-9)
 
 
+@pytest.mark.parametrize("folder", ARCHIVES)
+def test_homogenised_temperatures(spark, folder):
+    where = archive(folder)
+    _, rows = duckdb_rows(where, statements(exact_only=False)["homogenised_temperature"])
+    expected = {r[:4]: r[4] for r in rows}
+    got = {tuple(r)[:4]: r.adjusted for r in jobs.homogenised_temperature(spark, where).collect()}
+    assert got == pytest.approx(expected, rel=1e-9, abs=1e-6) and len(got) > 50
+
+
 def test_approximate_names_are_known():
     assert APPROXIMATE <= set(statements(exact_only=False))
 
