@@ -8,17 +8,21 @@ poles or the date line, as cells of latitude and longitude would.
 
 from __future__ import annotations
 
+import math
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from frostline import session
 from frostline.functions import layout, rules
 from frostline.operators import joins, versions
 
 EARTH_RADIUS_KM = 6371.0
 REACH_KM = 100.0
 NEIGHBOURS = 10
+# Cells of the finest grid are some ten metres wide, as exact as the catalog's positions.
+FINEST_CELL_KM = 0.0125
 CALENDAR_MONTH = "^(0[1-9]|1[0-2])$"
 
 
@@ -44,6 +48,13 @@ def _distance_km() -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(part)))
 
 
+def _cell(size_km: Column) -> Column:
+    """Cell of (latitude, longitude) in a grid of cubes laid through space."""
+    north, east = F.radians("latitude"), F.radians("longitude")
+    axes = (F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north))
+    return F.struct(*[F.floor(axis * EARTH_RADIUS_KM / size_km).alias(f"c{k}") for k, axis in enumerate(axes)])
+
+
 def near_places(places: DataFrame, stations: DataFrame, reach_km: float) -> DataFrame:
     """Every pair of a place and a station at most ``reach_km`` apart, with ``distance_km``.
 
@@ -60,20 +71,58 @@ def near_places(places: DataFrame, stations: DataFrame, reach_km: float) -> Data
     return pairs.withColumn("distance_km", _distance_km()).where(F.col("distance_km") <= reach_km)
 
 
+def close_pairs(members: DataFrame, enough: int, reach_km: float) -> DataFrame:
+    """Pairs of a position and a station in reach that hold each position's ``enough`` nearest stations.
+
+    ``members`` has station_id, latitude and longitude. Where stations stand
+    close together, the search stays close as well: grids get finer by halves, and
+    a position looks around in the grid above the finest one whose cell holds
+    enough stations. These lie nearer than that grid's cells are wide, so the
+    nearest ones are in the cells around.
+    """
+    place = ("latitude", "longitude")
+    levels = max(0, math.ceil(math.log2(reach_km / FINEST_CELL_KM)))
+    size = F.lit(reach_km * 1.001) / F.pow(F.lit(2.0), F.col("level"))
+    in_cells = members.select("*", F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level")).withColumn("cell", _cell(size))
+    full = in_cells.groupBy("level", "cell").agg(F.count_distinct("station_id").alias("stations")).where(F.col("stations") >= enough)
+    finest = in_cells.select(*place, "level", "cell").distinct().join(full, ["level", "cell"]).groupBy(*place).agg(F.max("level").alias("finest"))
+    # No two places in a cell are further apart than its corners. Half a metre and more, for distances that round down.
+    corners = F.lit(reach_km * 1.001 * 1.001 * math.sqrt(3)) / F.pow(F.lit(2.0), F.col("finest")) + 0.001
+    searches = members.select(*place).distinct().join(finest, list(place), "left").select(
+        *place, F.greatest(F.col("finest") - 1, F.lit(0)).alias("level"), F.least(corners, F.lit(reach_km + 0.0005)).alias("within")
+    )
+    around = searches.withColumn("own", _cell(size))
+    for k in range(3):
+        around = around.withColumn(f"c{k}", F.explode(F.array(*[F.col(f"own.c{k}") + step for step in (-1, 0, 1)])))
+    around = around.select(*place, "level", "within", F.struct("c0", "c1", "c2").alias("cell"))
+    candidates = in_cells.select("level", "cell", *[F.col(c).alias(f"{c}_b") for c in ("station_id", *place)])
+    # Few rows make many pairs, so both sides are dealt by cell instead of broadcast.
+    pairs = around.join(candidates.hint("merge"), ["level", "cell"]).withColumn("distance_km", _distance_km())
+    return pairs.where("distance_km <= within").select(*place, "station_id_b", "distance_km")
+
+
 def station_neighbours(station_lines: DataFrame, most: int = NEIGHBOURS, reach_km: float = REACH_KM) -> DataFrame:
     """The nearest other stations of each station: station_id, neighbour_id, distance_m, rank.
 
     A station listed with several positions is as near as the nearest of them.
-    Distances are whole metres; equal ones go by the neighbour's ID.
+    Distances are whole metres; equal ones go by the neighbour's ID. Positions are
+    searched once, and of the stations at one position only the first by ID can count.
     """
-    positions = station_positions(station_lines)
-    # Half a metre more, for distances that round down to the reach.
-    pairs = near_places(positions, positions, reach_km + 0.0005).where("station_id <> station_id_b")
-    metres = F.round(F.min("distance_km") * 1000).cast("long")
-    nearest = pairs.groupBy("station_id", F.col("station_id_b").alias("neighbour_id")).agg(metres.alias("distance_m"))
-    order = Window.partitionBy("station_id").orderBy("distance_m", "neighbour_id")
-    ranked = nearest.where(F.col("distance_m") <= int(reach_km * 1000)).withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= most).select("station_id", "neighbour_id", "distance_m", "rank")
+    def nearest(found: DataFrame, keys: tuple[str, ...], count: int) -> DataFrame:
+        once = found.groupBy(*keys, "neighbour_id").agg(F.min("distance_m").alias("distance_m"))
+        order = Window.partitionBy(*keys).orderBy("distance_m", "neighbour_id")
+        return once.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+
+    # One more than asked for, since a station is among those at its own position.
+    enough, place = most + 1, ("latitude", "longitude")
+    positions = session.materialize(station_lines.sparkSession, station_positions(station_lines), "station-positions")
+    by_id = Window.partitionBy(*place).orderBy("station_id")
+    members = positions.withColumn("n", F.row_number().over(by_id)).where(F.col("n") <= enough).drop("n")
+    metres = F.round(F.col("distance_km") * 1000).cast("long").alias("distance_m")
+    reached = close_pairs(members, enough, reach_km).select(*place, F.col("station_id_b").alias("neighbour_id"), metres)
+    of_places = nearest(reached.where(F.col("distance_m") <= int(reach_km * 1000)), place, enough).drop("rank")
+    others = positions.join(of_places, list(place)).where("station_id <> neighbour_id")
+    return nearest(others, ("station_id",), most).select("station_id", "neighbour_id", "distance_m", "rank")
 
 
 def monthly_temperatures(lines: DataFrame, element: str = "TAVG") -> DataFrame:
