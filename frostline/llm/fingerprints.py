@@ -1,11 +1,13 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text is a set of words weighted by how often they occur. Each of the samples
-draws two gamma variables and a uniform one per word, all fixed by the word and
-the sample's number, and keeps the word with the smallest value together with
-its rounded weight. Two texts keep the same in a share of the samples that is,
-on average, their generalised Jaccard similarity: shared weight over joint
-weight. Everything is built from Spark's own functions.
+A text is a set of words weighted by how often they occur. As these weights are
+whole numbers, a word of weight 3 is three units: its first, second and third
+occurrence. Each of the samples gives every unit a value fixed by the word, the
+occurrence and the sample's number, and keeps the unit with the smallest. So a
+word is drawn in proportion to its weight, and a heavier weight keeps the draws
+of a lighter one unless a new unit is smaller. Two texts keep the same unit in a
+share of the samples that is, on average, their generalised Jaccard similarity:
+shared weight over joint weight. Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -15,12 +17,8 @@ from pyspark.sql import functions as F
 
 # With 128 samples the standard error of a likeness is at most 0.045.
 SAMPLES = 128
-# Samples drawn in one aggregation; with more, the generated code grows so long that it runs slower.
-SAMPLES_AT_ONCE = 8
-# A draw has 21 bits, three to a hash.
-DRAW_BITS = 21
-# Fixed-point form of a sample's value: 23 binary places above -100.
-LOWEST, PLACES = 100.0, 1 << 23
+# Samples drawn in one aggregation. Fewer mean more rows to group, more mean generated code so long that it runs slower.
+SAMPLES_AT_ONCE = 32
 
 
 def _weighted_words(text: Column) -> Column:
@@ -41,25 +39,6 @@ def _weighted_words(text: Column) -> Column:
     return F.transform(F.array(hashes), lambda h: runs(F.when(F.size(h) > 0, h).otherwise(F.array(F.lit(0).cast("long")))))[0]
 
 
-def _draw(hashed: Column, part: int) -> Column:
-    """A number between 0 and 1, both excluded, from the bits of a hash."""
-    bits = F.shiftrightunsigned(hashed, part * DRAW_BITS).bitwiseAND(F.lit((1 << DRAW_BITS) - 1))
-    return (bits + F.lit(0.5)) / F.lit(float(1 << DRAW_BITS))
-
-
-def _sample(word: Column, log_weight: Column, number: Column) -> Column:
-    """Value of a word in a sample in the upper half of a number, the word and its rounded weight in the lower half."""
-    first, second = F.xxhash64(word, 2 * number), F.xxhash64(word, 2 * number + 1)
-    r = -F.ln(_draw(first, 0) * _draw(first, 1))
-    c = -F.ln(_draw(first, 2) * _draw(second, 0))
-    b = _draw(second, 1)
-    rounded = F.floor(log_weight / r + b)
-    value = F.ln(c) - r * (rounded - b) - r
-    place = ((F.greatest(value, F.lit(-LOWEST)) + F.lit(LOWEST)) * F.lit(float(PLACES))).cast("long")
-    kept = F.hash(word, rounded).cast("long").bitwiseAND(F.lit(0xFFFFFFFF))
-    return F.shiftleft(place, 32).bitwiseOR(kept)
-
-
 def sample_texts(texts: DataFrame, keys: list[str], text_column: str = "text", samples: int = SAMPLES) -> DataFrame:
     """Return the ``keys`` and ``fingerprint``, eight hexadecimal digits per sample, for every text.
 
@@ -68,11 +47,12 @@ def sample_texts(texts: DataFrame, keys: list[str], text_column: str = "text", s
     Texts that are already partitioned by some of the ``keys`` are not shuffled.
     """
     words = texts.select(*keys, F.explode(_weighted_words(F.col(text_column))).alias("_w"))
-    words = words.select(*keys, F.col("_w.word").alias("_word"), F.ln(F.col("_w.count").cast("double")).alias("_log"))
+    units = words.select(*keys, F.col("_w.word").alias("_word"), F.explode(F.sequence(F.lit(1), F.col("_w.count"))).alias("_occurrence"))
+    units = units.select(*keys, F.xxhash64("_word", "_occurrence").alias("_unit"))
     starts = F.array(*[F.lit(k) for k in range(0, samples, SAMPLES_AT_ONCE)])
-    words = words.select("*", F.explode(starts).alias("_start"))
+    units = units.select("*", F.explode(starts).alias("_start"))
     at_once = range(min(samples, SAMPLES_AT_ONCE))
-    kept = words.groupBy(*keys, "_start").agg(*[F.min(_sample(F.col("_word"), F.col("_log"), F.col("_start") + k)).alias(f"_m{k}") for k in at_once])
+    kept = units.groupBy(*keys, "_start").agg(*[F.min(F.xxhash64("_unit", F.col("_start") + k)).alias(f"_m{k}") for k in at_once])
     digits = [F.lpad(F.hex(F.col(f"_m{k}").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0") for k in at_once]
     parts = kept.select(*keys, F.struct("_start", F.lower(F.concat(*digits)).alias("digits")).alias("_part"))
     whole = F.concat_ws("", F.transform(F.array_sort(F.collect_list("_part")), lambda p: p["digits"]))
@@ -81,5 +61,7 @@ def sample_texts(texts: DataFrame, keys: list[str], text_column: str = "text", s
 
 def likeness(a: Column, b: Column, samples: int = SAMPLES) -> Column:
     """Share of equal samples of two fingerprints: an estimate of the texts' generalised Jaccard similarity."""
+    # Bytes are cut at any place at once; a string is walked through from its start.
+    a, b = a.cast("binary"), b.cast("binary")
     equal = [F.when(F.substring(a, 8 * k + 1, 8) == F.substring(b, 8 * k + 1, 8), 1.0).otherwise(0.0) for k in range(samples)]
     return sum(equal[1:], equal[0]) / F.lit(float(samples))

@@ -303,3 +303,18 @@ def test_pipeline_keeps_clean_documents(spark):
         assert kept.schema == docs.schema and 0 < kept.count() <= docs.count()
         assert kept.exceptAll(docs).isEmpty()
     assert corpus_pipeline.run(spark, folder).select("doc_id").distinct().count() > docs.count() // 2
+
+
+def test_fingerprints_keep_the_smallest_occurrence_without_costly_functions(spark):
+    texts = ["tick", "tick tick tick", "tock tick tick"]
+    rows = fingerprints.sample_texts(documents(spark, texts), ["doc_id"])
+    # A logarithm per word and sample took most of the time on large corpora.
+    assert "ln(" not in rows._jdf.queryExecution().optimizedPlan().toString().lower()
+    prints, signed = dict(rows.collect()), lambda n: n - (1 << 64) if n >> 63 else n
+    number = lambda value, size: (value & ((1 << 8 * size) - 1)).to_bytes(size, "little")
+    for k, text in enumerate(texts):
+        counts = collections.Counter(text.split())
+        words = {w: xxhash.xxh64_intdigest(w.encode(), 42) for w in counts}
+        units = [xxhash.xxh64_intdigest(number(n, 4), xxhash.xxh64_intdigest(number(words[w], 8), 42)) for w in counts for n in range(1, counts[w] + 1)]
+        least = [min(signed(xxhash.xxh64_intdigest(number(s, 4), xxhash.xxh64_intdigest(number(u, 8), 42))) for u in units) for s in range(fingerprints.SAMPLES)]
+        assert prints[k] == "".join(f"{v & 0xFFFFFFFF:08x}" for v in least)
