@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostline import session
 from frostline.functions import layout
 
 RECORD_COLUMNS = (
@@ -30,6 +31,8 @@ QUARANTINE_COLUMNS = ("file_name", "line_no", "ingested_at", "line", "reason")
 RECORD, QUARANTINE = "record", "quarantine"
 # Records found in damaged lines after the ingest (see ``recovery``).
 RECOVERED = "recovered"
+# Partitions that one task writes to: records and quarantine.
+STATUSES = 2
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -60,7 +63,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def write_ingest(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    classify_lines(lines).write.mode(mode).partitionBy("status").parquet(path)
+    with session.open_partitions(lines.sparkSession, STATUSES):
+        classify_lines(lines).write.mode(mode).partitionBy("status").parquet(path)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

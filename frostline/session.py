@@ -8,6 +8,8 @@ local to one machine.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -107,6 +109,21 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+@contextmanager
+def open_partitions(spark: SparkSession, most: int) -> Iterator[None]:
+    """Let each task that writes a partitioned table keep ``most`` partitions open at once.
+
+    Spark otherwise sorts all rows of a task by partition first, which takes memory for all of them.
+    """
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(max(most, int(before))))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def materialize(spark: SparkSession, frame, name: str):
     """Write ``frame`` once as a Parquet table in a fresh shared folder and read it back.
 

@@ -1,8 +1,10 @@
 """Plan shape: the region join is a broadcast semi-join on raw lines, scans read only what they need."""
 
+from pyspark.sql import DataFrameWriter
+
 from frostline import jobs
 from frostline.operators import reports
-from frostline.plans import report_job
+from frostline.plans import ingest, report_job
 from frostline.sources import archive as tables
 from frostline.sources.stations import parse_stations
 from tests.conftest import archive
@@ -59,3 +61,24 @@ def test_no_python_workers_in_any_batch_job(spark):
     for name in ("all_reports_one_pass", "decode_day_slots", "render_records", "records_per_file", "duplicate_records"):
         plan = _plan(getattr(jobs, name)(spark, where))
         assert "Python" not in plan, name
+
+
+OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+def _watch_writers(monkeypatch, spark, owner, method):
+    """The number of partitions a task may keep open, noted at each call; with fewer than it writes, its rows are sorted."""
+    seen, original = [], getattr(owner, method)
+
+    def noted(self, *args, **kwargs):
+        seen.append(int(spark.conf.get(OPEN_WRITERS)))
+        return original(self, *args, **kwargs)
+
+    monkeypatch.setattr(owner, method, noted)
+    return seen
+
+
+def test_records_are_written_without_sorting_them(spark, monkeypatch):
+    before, seen = spark.conf.get(OPEN_WRITERS), _watch_writers(monkeypatch, spark, DataFrameWriter, "parquet")
+    assert jobs.load_monthly_records(spark, archive("odd")).count() > 0
+    assert seen == [ingest.STATUSES] and spark.conf.get(OPEN_WRITERS) == before
