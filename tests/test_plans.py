@@ -82,3 +82,9 @@ def test_records_are_written_without_sorting_them(spark, monkeypatch):
     before, seen = spark.conf.get(OPEN_WRITERS), _watch_writers(monkeypatch, spark, DataFrameWriter, "parquet")
     assert jobs.load_monthly_records(spark, archive("odd")).count() > 0
     assert seen == [ingest.STATUSES] and spark.conf.get(OPEN_WRITERS) == before
+
+
+def test_recovery_loads_records_without_sorting_them(spark, monkeypatch):
+    seen = _watch_writers(monkeypatch, spark, DataFrameWriter, "parquet")
+    jobs.recover_damaged_lines(spark, archive("odd"))
+    assert seen[0] == ingest.STATUSES
