@@ -43,13 +43,10 @@ def start_load_records(lines: DataFrame, table: str, checkpoint: str, available_
     of a batch cut short by a stop are never read, and a restart replays that
     batch from the checkpointed offsets.
     """
-    classified = ingest.classify_lines(lines)
-    return (
-        _writer(classified, checkpoint, available_now)
-        .format("parquet")
-        .partitionBy("status")
-        .start(table)
-    )
+    writer = _writer(ingest.classify_lines(lines), checkpoint, available_now).format("parquet").partitionBy("status")
+    # A started query keeps the settings of its start.
+    with session.open_partitions(lines.sparkSession, ingest.STATUSES):
+        return writer.start(table)
 
 
 def start_quarantine(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

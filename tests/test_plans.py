@@ -1,6 +1,7 @@
 """Plan shape: the region join is a broadcast semi-join on raw lines, scans read only what they need."""
 
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamWriter
 
 from frostline import jobs
 from frostline.operators import reports
@@ -88,3 +89,9 @@ def test_recovery_loads_records_without_sorting_them(spark, monkeypatch):
     seen = _watch_writers(monkeypatch, spark, DataFrameWriter, "parquet")
     jobs.recover_damaged_lines(spark, archive("odd"))
     assert seen[0] == ingest.STATUSES
+
+
+def test_streamed_records_are_written_without_sorting_them(spark, monkeypatch):
+    before, seen = spark.conf.get(OPEN_WRITERS), _watch_writers(monkeypatch, spark, DataStreamWriter, "start")
+    assert jobs.streaming_load_records(spark, archive("odd")).count() > 0
+    assert seen == [ingest.STATUSES] and spark.conf.get(OPEN_WRITERS) == before
