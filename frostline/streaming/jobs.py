@@ -65,13 +65,10 @@ def start_latest_records(lines: DataFrame, table: str, checkpoint: str, quaranti
     spark = lines.sparkSession
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            bad = observations.malformed_lines(batch.select("file_name", "line_no", "ingested_at", "line"))
-            epochs.write_epoch(bad, batch_id, quarantine)
-            latest_table.merge_lines(spark, table, batch)
-        finally:
-            batch.unpersist()
+        # Not cached: a cached block holds a whole part of the input unpacked, which costs more than reading it twice.
+        bad = observations.malformed_lines(batch.select("file_name", "line_no", "ingested_at", "line"))
+        epochs.write_epoch(bad, batch_id, quarantine)
+        latest_table.merge_lines(spark, table, batch)
 
     return _writer(lines, checkpoint, available_now).foreachBatch(upsert).start()
 

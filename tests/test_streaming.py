@@ -133,3 +133,15 @@ def test_compacted_epochs_read_the_same(spark, tmp_path):
     assert read() == before
     epochs.write_epoch(spark.createDataFrame([(9, 77)], schema), 6, table)
     assert len(epochs.committed_paths(spark, table)) == 2 and read() != before
+
+
+def test_batches_for_the_latest_records_are_not_cached(spark, monkeypatch):
+    cached, merge = [], latest_table.merge_lines
+
+    def merge_noted(session, table, batch):
+        cached.append(batch.is_cached)
+        return merge(session, table, batch)
+
+    monkeypatch.setattr(latest_table, "merge_lines", merge_noted)
+    assert jobs.streaming_latest_records(spark, archive("odd")).count() > 0
+    assert cached and not any(cached)
