@@ -97,12 +97,21 @@ def slot_sql(i: int, slots: str = SLOTS) -> str:
     return f"get({slots}, {i})"
 
 
+def value_in_slot_sql(slot: str) -> str:
+    """The value of one day slot, given as eight characters."""
+    return f"try_cast(trim(substring({slot}, 1, {VALUE_LEN})) AS INT)"
+
+
+def flag_in_slot_sql(slot: str, offset: int) -> str:
+    return f"substring({slot}, {offset + 1}, 1)"
+
+
 def slot_value_sql(i: int, slots: str = SLOTS) -> str:
-    return f"try_cast(trim(substring({slot_sql(i, slots)}, 1, {VALUE_LEN})) AS INT)"
+    return value_in_slot_sql(slot_sql(i, slots))
 
 
 def slot_flag_sql(i: int, offset: int, slots: str = SLOTS) -> str:
-    return f"substring({slot_sql(i, slots)}, {offset + 1}, 1)"
+    return flag_in_slot_sql(slot_sql(i, slots), offset)
 
 
 def slot_mflag_sql(i: int, slots: str = SLOTS) -> str:

@@ -33,15 +33,24 @@ def _day_struct_sql(i: int) -> str:
     )
 
 
-_ALL_DAYS_SQL = "inline(array(" + ", ".join(_day_struct_sql(i) for i in range(layout.DAYS)) + "))"
+_DAY_FIELDS = (
+    "place + 1 AS day",
+    f"{layout.value_in_slot_sql('slot')} AS value",
+    f"{layout.flag_in_slot_sql('slot', layout.MFLAG_OFFSET)} AS mflag",
+    f"{layout.flag_in_slot_sql('slot', layout.QFLAG_OFFSET)} AS qflag",
+    f"{layout.flag_in_slot_sql('slot', layout.SFLAG_OFFSET)} AS sflag",
+)
 
 
 def day_table(lines: DataFrame, *keep: str) -> DataFrame:
     """One row per well-formed record and day 1 to 31, with the value and three flags as written.
 
-    Days past the month's end are kept; there is no calendar check.
+    Days past the month's end are kept; there is no calendar check. The slots
+    become rows before their fields are read, so that a day's fields are read only
+    if they are needed, by code short enough for the JVM to compile.
     """
-    return _cut(lines, *keep).selectExpr(*keep, *HEADER_NAMES, _ALL_DAYS_SQL)
+    slots = _cut(lines, *keep).selectExpr(*keep, *HEADER_NAMES, f"posexplode({layout.SLOTS}) AS (place, slot)")
+    return slots.selectExpr(*keep, *HEADER_NAMES, *_DAY_FIELDS)
 
 
 def quality_passed_days(lines: DataFrame) -> DataFrame:

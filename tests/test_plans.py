@@ -95,3 +95,9 @@ def test_streamed_records_are_written_without_sorting_them(spark, monkeypatch):
     before, seen = spark.conf.get(OPEN_WRITERS), _watch_writers(monkeypatch, spark, DataStreamWriter, "start")
     assert jobs.streaming_load_records(spark, archive("odd")).count() > 0
     assert seen == [ingest.STATUSES] and spark.conf.get(OPEN_WRITERS) == before
+
+
+def test_day_tables_read_their_fields_once_not_once_per_day(spark):
+    for name in ("decode_day_slots", "quality_passed_days"):
+        plan = getattr(jobs, name)(spark, archive("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+        assert "posexplode" in plan and "named_struct" not in plan
