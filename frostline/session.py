@@ -113,11 +113,12 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
 def open_partitions(spark: SparkSession, most: int) -> Iterator[None]:
     """Let each task that writes a partitioned table keep ``most`` partitions open at once.
 
-    Spark otherwise sorts all rows of a task by partition first, which takes memory for all of them.
+    Spark otherwise sorts the rows of a task by partition, which takes memory for all of them. It starts to
+    sort as soon as the number of open partitions reaches the setting, so that is one more than ``most``.
     """
     key = "spark.sql.maxConcurrentOutputFileWriters"
     before = spark.conf.get(key)
-    spark.conf.set(key, str(max(most, int(before))))
+    spark.conf.set(key, str(max(most + 1, int(before))))
     try:
         yield
     finally:

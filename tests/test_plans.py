@@ -68,7 +68,7 @@ OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def _watch_writers(monkeypatch, spark, owner, method):
-    """The number of partitions a task may keep open, noted at each call; with fewer than it writes, its rows are sorted."""
+    """The number of partitions a task may keep open, noted at each call; once it has so many open, the rest is sorted."""
     seen, original = [], getattr(owner, method)
 
     def noted(self, *args, **kwargs):
@@ -82,19 +82,19 @@ def _watch_writers(monkeypatch, spark, owner, method):
 def test_records_are_written_without_sorting_them(spark, monkeypatch):
     before, seen = spark.conf.get(OPEN_WRITERS), _watch_writers(monkeypatch, spark, DataFrameWriter, "parquet")
     assert jobs.load_monthly_records(spark, archive("odd")).count() > 0
-    assert seen == [ingest.STATUSES] and spark.conf.get(OPEN_WRITERS) == before
+    assert seen == [ingest.STATUSES + 1] and spark.conf.get(OPEN_WRITERS) == before
 
 
 def test_recovery_loads_records_without_sorting_them(spark, monkeypatch):
     seen = _watch_writers(monkeypatch, spark, DataFrameWriter, "parquet")
     jobs.recover_damaged_lines(spark, archive("odd"))
-    assert seen[0] == ingest.STATUSES
+    assert seen[0] == ingest.STATUSES + 1
 
 
 def test_streamed_records_are_written_without_sorting_them(spark, monkeypatch):
     before, seen = spark.conf.get(OPEN_WRITERS), _watch_writers(monkeypatch, spark, DataStreamWriter, "start")
     assert jobs.streaming_load_records(spark, archive("odd")).count() > 0
-    assert seen == [ingest.STATUSES] and spark.conf.get(OPEN_WRITERS) == before
+    assert seen == [ingest.STATUSES + 1] and spark.conf.get(OPEN_WRITERS) == before
 
 
 def test_day_tables_read_their_fields_once_not_once_per_day(spark):
