outlier_days: read quartiles from each season's sorted values

Symptom: counting every value of every season in each task filled its memory and spilled to disk.
Evidence: on 15 million lines the stage that counts values held up to 1,560 MB in a task and wrote 671 MB of spill; on 1.5 million lines the query shuffled 444 MB and took 713 CPU seconds a GB.
Fix: bring a season's months together once and sort their values, instead of one row per day and value, a window and a sort of all records for the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1377 -> 698 s, shuffle 5.39 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.37 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 805 -> 336 MB; at 6 GB of input CPU 6936 -> 3498 s, shuffle 32.52 -> 16.79 GB, spill 5.06 -> 0.00 GB, read 8.48 -> 8.48 GB, longest task 111 -> 20 s, peak JVM execution memory of a task 1804 -> 403 MB; with hot keys, at 1 GB of input CPU 1245 -> 728 s, shuffle 5.39 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.37 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 805 -> 336 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostline.functions import layout, rules
@@ -34,24 +34,27 @@ def outlier_days(lines: DataFrame, elements: tuple[str, ...] = rules.REPORT_ELEM
     """Valid days far outside the range of their station, element and calendar month, with the bounds ``low`` and ``high``.
 
     The bounds lie three times the distance between the quartiles outside them.
-    Quartiles are read from counts per value, so a station with a long record
-    sorts its different values, not its days.
+    A season, one calendar month over all years, has one record a year, so the
+    sorted values of its days stay a short list however large the archive is.
     """
     season = ["station_id", "element", "month"]
     records = materialize(lines.sparkSession, latest_valid_days(lines, elements), "valid-days")
-    counts = records.select(*season, F.explode("days.value").alias("value")).groupBy(*season, "value").agg(F.count(F.lit(1)).alias("n"))
-    whole = Window.partitionBy(*season)
-    ranked = counts.select(*season, "value", F.sum("n").over(whole.orderBy("value")).alias("upto"), F.sum("n").over(whole).alias("n"))
+    # Without the repartition each task would first sort its share of every season, which brings few months together.
+    months = records.select(*season, F.col("days.value").alias("values")).repartition(*season)
+    seasons = months.groupBy(*season).agg(F.sort_array(F.flatten(F.collect_list("values"))).alias("values"))
 
     def quartile(k: int) -> Column:
-        return F.min(F.when(F.col("upto") * 4 >= F.col("n") * k, F.col("value"))).cast("long")
+        """The least value with at least ``k`` quarters of the days at or below it; null without days."""
+        return F.get("values", F.ceil(F.size("values") * k / 4).cast("int") - 1).cast("long")
 
-    fences = ranked.groupBy(*season).agg(quartile(1).alias("q1"), quartile(3).alias("q3"), F.min("value").alias("least"), F.max("value").alias("most"))
+    fences = seasons.select(*season, quartile(1).alias("q1"), quartile(3).alias("q3"), F.array_min("values").alias("least"), F.array_max("values").alias("most"))
     width = FENCE * (F.col("q3") - F.col("q1"))
     bounds = fences.select(*season, (F.col("q1") - width).alias("low"), (F.col("q3") + width).alias("high"), "least", "most")
     bounds = bounds.where("least < low OR most > high").drop("least", "most")
     outside = F.filter("days", lambda day: (day["value"] < F.col("low")) | (day["value"] > F.col("high")))
-    return records.join(bounds, season).select(*versions.RECORD_KEY, "low", "high", F.inline(outside)).select(*versions.RECORD_KEY, "day", "value", "low", "high")
+    # The bounds, one short row a season, are looked up in a hash table, so the far longer records need no sort.
+    found = records.join(bounds.hint("shuffle_hash"), season)
+    return found.select(*versions.RECORD_KEY, "low", "high", F.inline(outside)).select(*versions.RECORD_KEY, "day", "value", "low", "high")
 
 
 def snow_season_by_station(lines: DataFrame) -> DataFrame:

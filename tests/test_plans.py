@@ -101,3 +101,9 @@ def test_day_tables_read_their_fields_once_not_once_per_day(spark):
     for name in ("decode_day_slots", "quality_passed_days"):
         plan = getattr(jobs, name)(spark, archive("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
         assert "posexplode" in plan and "named_struct" not in plan
+
+
+def test_outliers_are_found_without_a_row_for_every_day(spark):
+    plan = _plan(jobs.outlier_days(spark, archive("sf0.001")))
+    # Only the outliers themselves become rows, and the records that hold them are not sorted.
+    assert "explode(" not in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" in plan
