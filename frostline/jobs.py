streaming_load_records: keep both partitions open until the stream ends

Symptom: each task of the stream sorted its decoded lines by status before writing them, and spilled to disk.
Evidence: the stage that writes the batch had a sort that held up to 377 MB in a task on 1.5 million lines; with 3 GB for eight cores it spilled 143 MB. The setting that avoids the sort was put back as soon as the query had started, but Spark reads it when it writes a batch.
Fix: hold the setting until the query has ended.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1563 -> 1499 s, shuffle 0.00 -> 0.00 GB, spill 1.79 -> 0.00 GB, read 1.85 -> 1.83 GB, longest task 88 -> 87 s, peak JVM execution memory of a task 2550 -> 0 MB; at 6 GB of input CPU 9123 -> 8910 s, shuffle 0.00 -> 0.00 GB, spill 13.46 -> 0.00 GB, read 11.11 -> 11.01 GB, longest task 135 -> 118 s, peak JVM execution memory of a task 889 -> 0 MB; with hot keys, at 1 GB of input CPU 1684 -> 1449 s, shuffle 0.00 -> 0.00 GB, spill 1.79 -> 0.00 GB, read 1.85 -> 1.83 GB, longest task 94 -> 78 s, peak JVM execution memory of a task 2550 -> 0 MB.

@@ -486,7 +486,8 @@ def streaming_load_records(spark, archive_dir):
     from frostline.streaming import jobs as streams
 
     table, checkpoint, _ = _stream_folders(spark, "stream-records")
-    streams.start_load_records(archive.stream_dly_lines(spark, archive_dir), table, checkpoint).awaitTermination()
+    with session.open_partitions(spark, ingest.STATUSES):
+        streams.start_load_records(archive.stream_dly_lines(spark, archive_dir), table, checkpoint).awaitTermination()
     return ingest.read_records(spark, table)
 
 

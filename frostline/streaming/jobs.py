@@ -42,11 +42,13 @@ def start_load_records(lines: DataFrame, table: str, checkpoint: str, available_
     The file sink records each committed batch in the table's own log, so files
     of a batch cut short by a stop are never read, and a restart replays that
     batch from the checkpointed offsets.
+
+    Spark looks up how many partitions a task may keep open when it writes a
+    batch, not when the query starts. Run the query inside
+    ``session.open_partitions(spark, ingest.STATUSES)``, or every task sorts its
+    decoded lines by table.
     """
-    writer = _writer(ingest.classify_lines(lines), checkpoint, available_now).format("parquet").partitionBy("status")
-    # A started query keeps the settings of its start.
-    with session.open_partitions(lines.sparkSession, ingest.STATUSES):
-        return writer.start(table)
+    return _writer(ingest.classify_lines(lines), checkpoint, available_now).format("parquet").partitionBy("status").start(table)
 
 
 def start_quarantine(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -1,7 +1,7 @@
 """Plan shape: the region join is a broadcast semi-join on raw lines, scans read only what they need."""
 
 from pyspark.sql import DataFrameWriter
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from frostline import jobs
 from frostline.operators import reports
@@ -103,6 +103,13 @@ def test_day_tables_read_their_fields_once_not_once_per_day(spark):
         assert "posexplode" in plan and "named_struct" not in plan
 
 
+def test_partitions_stay_open_until_the_stream_ends(spark, monkeypatch):
+    # Spark looks the setting up as it writes each batch.
+    seen = _watch_writers(monkeypatch, spark, StreamingQuery, "awaitTermination")
+    jobs.streaming_load_records(spark, archive("odd"))
+    assert seen == [ingest.STATUSES + 1]
+
+
 def test_outliers_are_found_without_a_row_for_every_day(spark):
     plan = _plan(jobs.outlier_days(spark, archive("sf0.001")))
     # Only the outliers themselves become rows, and the records that hold them are not sorted.
