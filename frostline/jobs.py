@@ -406,9 +406,10 @@ def recover_damaged_lines(spark, archive_dir):
 
 def publish_station_files(spark, archive_dir):
     """Writes one clean text file per station, each record once in its latest version; returns the numbered lines."""
-    lines = _lines(spark, archive_dir)
-    _write_quarantine(spark, lines, "station-files")
-    return station_archive.publish_station_files(spark, lines, session.new_work_folder(spark, "station-files"))
+    return station_archive.publish_station_files(
+        spark, _lines(spark, archive_dir), session.new_work_folder(spark, "station-files"),
+        quarantine=lambda malformed: _write_quarantine(spark, malformed, "station-files"),
+    )
 
 
 def records_per_file(spark, archive_dir):

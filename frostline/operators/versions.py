@@ -39,8 +39,15 @@ def pick_latest(frame: DataFrame, key: tuple[str, ...] = RECORD_KEY, payload: tu
     return chosen.select(*key, *[F.col(f"_latest.{f}").alias(f) for f in fields])
 
 
-def keyed_records(lines: DataFrame, *extra) -> DataFrame:
-    return well_formed_lines(lines).select(
+def keyed_records(lines: DataFrame, *extra, malformed: bool = False) -> DataFrame:
+    """Well-formed lines with their record key; with ``malformed``, the others too, each under a key of its own.
+
+    A malformed line has a number of twenty digits as its ``element``, which no record has.
+    """
+    element = layout.element()
+    if malformed:
+        element = F.coalesce(F.lpad(F.col("_malformed").cast("string"), 20, "0"), element)
+    return well_formed_lines(lines, "_malformed" if malformed else None).select(
         "file_name",
         "line_no",
         "ingested_at",
@@ -48,14 +55,17 @@ def keyed_records(lines: DataFrame, *extra) -> DataFrame:
         layout.station_id().alias("station_id"),
         layout.year().alias("year"),
         layout.month().alias("month"),
-        layout.element().alias("element"),
+        element.alias("element"),
         *extra,
     )
 
 
-def latest_records(lines: DataFrame) -> DataFrame:
-    """Latest version of every well-formed record: key, delivery columns and its line."""
-    latest = pick_latest(keyed_records(lines), payload=("line",))
+def latest_records(lines: DataFrame, malformed: bool = False) -> DataFrame:
+    """Latest version of every well-formed record: key, delivery columns and its line.
+
+    With ``malformed``, all malformed lines come too, under the keys that ``keyed_records`` gives them.
+    """
+    latest = pick_latest(keyed_records(lines, malformed=malformed), payload=("line",))
     return latest.select(*RECORD_KEY, "file_name", "line_no", "ingested_at", "line")
 
 

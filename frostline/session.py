@@ -125,12 +125,14 @@ def open_partitions(spark: SparkSession, most: int) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
-def materialize(spark: SparkSession, frame, name: str):
+def materialize(spark: SparkSession, frame, name: str, by: str | None = None):
     """Write ``frame`` once as a Parquet table in a fresh shared folder and read it back.
 
     This cuts the lineage: later actions read the stored rows instead of
     recomputing the plan, and the table survives the loss of any executor.
+    With ``by``, rows are stored apart by that column, and a filter on it reads only its share.
     """
     path = new_work_folder(spark, name)
-    frame.write.parquet(path)
-    return spark.read.parquet(path)
+    frame.write.parquet(path, partitionBy=by)
+    # An empty partitioned table has no file to tell its columns.
+    return spark.read.schema(frame.schema).parquet(path) if by else spark.read.parquet(path)

@@ -56,8 +56,11 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return with_reason(lines).where(F.col("reason").isNotNull())
 
 
-def well_formed_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(layout.is_well_formed())
+def well_formed_lines(lines: DataFrame, malformed: str | None = None) -> DataFrame:
+    """Lines that can be decoded; with ``malformed``, the others stay too, each with a number of its own in that column."""
+    if malformed is None:
+        return lines.where(layout.is_well_formed())
+    return lines.withColumn(malformed, F.when(layout.is_well_formed(), F.lit(None)).otherwise(F.monotonically_increasing_id()))
 
 
 def decode_records(lines: DataFrame) -> DataFrame:

@@ -60,6 +60,22 @@ def test_station_files_are_ordered_and_rebuild_themselves(spark, tmp_path):
     assert {(r.station_id, r.line_no): r.line for r in again.collect()} == expected
 
 
+def test_station_files_set_malformed_lines_aside_in_one_pass(spark, tmp_path):
+    # Broken lines made up for the test; each delivery of one is kept, also under a station that has records.
+    broken = [("a.dly", 7, None, _record(1, 5)[:200]), ("a.dly", 7, None, _record(1, 5)[:200]), ("b.dly", 1, datetime(2025, 1, 1), ""), (None, None, None, None)]
+    rows = [("a.dly", 1, None, _record(1, 5, 2)), ("a.dly", 2, None, _record(1, 6)), ("b.dly", 2, datetime(2025, 1, 1), _record(1, 7))]
+    read, aside = spark.sparkContext.accumulator(0), []
+    seen = spark.sparkContext.parallelize(rows + broken, 2).map(lambda row: read.add(1) or row)
+    lines = spark.createDataFrame(seen, LINES)
+    numbered = station_archive.publish_station_files(spark, lines, str(tmp_path / "files"), quarantine=lambda bad: aside.extend(map(tuple, bad.collect())))
+    assert sorted(map(tuple, numbered.collect())) == [(fixtures.station_id(1), 1, _record(1, 7)), (fixtures.station_id(1), 2, _record(1, 5, 2))]
+    assert sorted(aside, key=str) == sorted(broken, key=str) and read.value == len(rows + broken)
+
+
+def test_no_lines_give_no_station_files(spark, tmp_path):
+    assert station_archive.publish_station_files(spark, spark.createDataFrame([], LINES), str(tmp_path / "files")).isEmpty()
+
+
 def _landing(tmp_path, deliveries):
     """Write each delivery as a file of its own and return the archive folder and a function that lands file ``k``."""
     folder = str(tmp_path / "landing")
